@@ -1,0 +1,123 @@
+"""Publishing result tables with all-or-nothing replacement.
+
+A published table is a folder holding one sub-folder per written version and
+a small commit log (``_commits``, itself a Parquet dataset).  Writing a new
+version never touches the current one; the version becomes visible only when
+its commit row is appended, after the data write has fully succeeded.  A run
+that fails or is stopped before that leaves the previous version in place, and
+readers never see a half-written table.
+
+The same log carries optional metadata per commit (for example the high-water
+mark of an incremental load), so data and progress are committed together.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMMIT_SCHEMA = "table_name string, version string, path string, mode string, " \
+                "committed_at timestamp_ntz, rows bigint, meta string"
+
+
+def _table_dir(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}"
+
+
+def _commit(spark: SparkSession, root: str, name: str, version: str, path: str, mode: str,
+            rows: int | None, meta: dict | None) -> None:
+    row = (name, version, path, mode, dt.datetime.now(dt.UTC).replace(tzinfo=None), rows,
+           json.dumps(meta or {}, sort_keys=True))
+    (spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
+          .write.mode("append").parquet(f"{_table_dir(root, name)}/_commits"))
+
+
+def commits(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The commit log of a table (empty when it was never published)."""
+    path = f"{_table_dir(root, name)}/_commits"
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(path)
+    except Exception as err:  # a table that was never committed has no log
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], COMMIT_SCHEMA)
+        raise
+
+
+def _log(spark: SparkSession, root: str, name: str) -> list:
+    """Commit rows in commit order.  The log grows by one row per commit, so it
+    is read on the driver like any table metadata."""
+    return commits(spark, root, name).orderBy("committed_at", "version").collect()
+
+
+def publish(df: DataFrame, root: str, name: str, mode: str = "overwrite",
+            partition_by: list[str] | None = None, meta: dict | None = None,
+            count_rows: bool = False, before_commit=None) -> str:
+    """Write ``df`` as a new version of table ``name`` under ``root``.
+
+    ``mode="overwrite"`` replaces the table's contents; ``mode="append"`` adds
+    the new version to the ones already visible.  ``before_commit`` is called
+    with the version id after the data is written and before it is committed.
+    Returns the version id.
+    """
+    if mode not in ("overwrite", "append"):
+        raise ValueError(mode)
+    spark = df.sparkSession
+    version = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    path = f"{_table_dir(root, name)}/v={version}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    rows = spark.read.parquet(path).count() if count_rows else None
+    if before_commit is not None:
+        before_commit(version)
+    _commit(spark, root, name, version, path, mode, rows, meta)
+    return version
+
+
+def visible_paths(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Data folders of the current contents: the last overwrite and every
+    append committed after it."""
+    paths: list[str] = []
+    for row in _log(spark, root, name):
+        if row.mode == "overwrite":
+            paths = [row.path]
+        else:
+            paths.append(row.path)
+    return paths
+
+
+def last_meta(spark: SparkSession, root: str, name: str) -> dict | None:
+    """Metadata of the latest commit, or None when nothing was committed."""
+    log = _log(spark, root, name)
+    return json.loads(log[-1].meta) if log else None
+
+
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current contents of a published table."""
+    paths = visible_paths(spark, root, name)
+    if not paths:
+        raise FileNotFoundError(f"table {name} has not been published under {root}")
+    return spark.read.option("basePath", paths[0]).parquet(*paths) if len(paths) == 1 \
+        else spark.read.parquet(*paths)
+
+
+def write_overwrite(df: DataFrame, fmt: str, options: dict | None = None,
+                    table: str | None = None, path: str | None = None) -> None:
+    """Replace a table through any Spark data source.
+
+    For JDBC or a warehouse connector pass ``table`` (sent as ``dbtable``) and
+    the connection options, taken at run time; for file formats pass ``path``.
+    Errors from the sink propagate to the caller.
+    """
+    writer = df.write.format(fmt).options(**(options or {})).mode("overwrite")
+    if table is not None:
+        writer = writer.option("dbtable", table)
+    if path is not None:
+        writer.save(path)
+    else:
+        writer.save()
