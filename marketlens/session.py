@@ -52,3 +52,16 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
 def warehouse_dir(spark: SparkSession) -> str:
     """Root folder for published tables: the session's warehouse folder."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/marketlens"
+
+
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` as Parquet to a fresh folder under the checkpoint folder
+    and read it back.
+
+    This cuts the lineage like ``checkpoint()``, survives lost executors, and
+    gives the planner the real size of the data (a checkpoint keeps the size
+    estimate of the plan it replaced, which grows without bound in iterative
+    jobs)."""
+    path = shared_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
