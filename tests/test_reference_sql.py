@@ -8,19 +8,22 @@ import pkgutil
 import pytest
 
 import marketlens.plans
+import marketlens.streaming
 from tests.helpers import assert_same_rows, data_dir, duck
 
 
 def _cases():
     cases = []
-    for info in pkgutil.iter_modules(marketlens.plans.__path__):
-        mod = importlib.import_module(f"marketlens.plans.{info.name}")
+    modules = [(pkg, info.name) for pkg in (marketlens.plans, marketlens.streaming)
+               for info in pkgutil.iter_modules(pkg.__path__)]
+    for pkg, name in modules:
+        mod = importlib.import_module(f"{pkg.__name__}.{name}")
         for attr in sorted(dir(mod)):
             if attr.endswith("_SQL"):
                 fn = getattr(mod, attr[: -len("_SQL")].lower(), None)
                 if callable(fn):
                     cases.append(pytest.param(fn, getattr(mod, attr),
-                                              id=f"{info.name}.{fn.__name__}"))
+                                              id=f"{name}.{fn.__name__}"))
     return cases
 
 
