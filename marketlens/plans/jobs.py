@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlens.plans import marts
 from marketlens.session import warehouse_dir
-from marketlens.sources.publish import last_meta, publish, read_published
+from marketlens.sources.publish import last_meta, publish, read_published, write_overwrite
 from marketlens.sources.tables import load_tables
 
 SALES_INPUTS = ("market_orders", "order_lines", "catalog_products", "order_payments", "buyers")
@@ -167,3 +167,15 @@ def append_sales_increment(spark: SparkSession, base: str, root: str,
     publish(rows, root, table, mode="append", meta={HWM_KEY: new_mark.isoformat(sep=" ")},
             before_commit=before_commit)
     return True
+
+
+def table_overwrite(spark: SparkSession, base: str, root: str | None = None,
+                    fmt: str = "parquet") -> DataFrame:
+    """Replace a table through a Spark data source (here a file format under
+    ``root``) twice with the delivery table and read it back: the second
+    write replaces the first rather than adding to it."""
+    path = f"{_root(spark, root)}/delivery_export"
+    table = build_delivery(spark, base)
+    write_overwrite(table, fmt, path=path)
+    write_overwrite(table, fmt, path=path)
+    return spark.read.format(fmt).load(path)

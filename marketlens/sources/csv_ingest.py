@@ -86,3 +86,10 @@ def ingest_csv_folder(spark: SparkSession, source: str, out_root: str, quarantin
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """A header CSV file with column types inferred from the data (an extra
+    pass over the file).  Prefer :func:`ingest_csv_table` for jobs: inference
+    turns zip prefixes such as 01234 into numbers."""
+    return spark.read.option("header", "true").option("inferSchema", "true").csv(path)

@@ -75,3 +75,18 @@ def load_tables(spark: SparkSession, base: str, names: Iterable[str] | None = No
     for name in names or ():
         tables[name]
     return tables
+
+
+def dataset_summary(spark: SparkSession, base: str, names: Iterable[str] | None = None,
+                    fmt: str = "parquet") -> DataFrame:
+    """Load every raw table under ``base`` with declared types and report
+    ``table_name, columns, rows`` (row counts computed by Spark)."""
+    names = list(names or RAW_TABLES)
+    tables = load_tables(spark, base, names, fmt)
+    parts = [tables[n].select(F.lit(n).alias("table_name"),
+                              F.lit(len(tables[n].columns)).alias("columns"))
+             for n in names]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy("table_name", "columns").agg(F.count(F.lit(1)).alias("rows"))
