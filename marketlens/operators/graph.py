@@ -98,3 +98,47 @@ def incidence_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float =
         if change < tol:
             break
     return x.select("item", F.col("x").alias("score"))
+
+
+def cooccurrence_degree(incidence: DataFrame, pair_limit: int = 100) -> DataFrame:
+    """``item, degree``: the number of distinct other items sharing at least
+    one group with the item (``incidence`` has ``group, item`` rows).
+
+    Groups of at most ``pair_limit`` items emit their item pairs (at most
+    ``pair_limit`` per member).  Larger groups never do: every item gets its
+    *signature*, the sorted list of large groups holding it, and items with
+    the same signature have the same large-group neighbours.  Those are
+    counted per distinct signature by joining signatures on the large groups
+    they share, so a group of a million items costs linear work when its
+    items share signatures.  A pair from small groups counts only when the two
+    items share no large group, so no neighbour is counted twice.  Exact.
+    """
+    inc = materialize(incidence.select("group", "item").distinct(), "degree-incidence")
+    sizes = inc.groupBy("group").agg(F.count(F.lit(1)).alias("k"))
+    sized = inc.join(sizes, "group")
+    small = sized.where(F.col("k") <= pair_limit).select("group", "item")
+    large = sized.where(F.col("k") > pair_limit).select("group", "item")
+    sig = large.groupBy("item").agg(F.array_sort(F.collect_set("group")).alias("sig"))
+    # neighbours through large groups, per distinct signature
+    sig_count = sig.groupBy("sig").agg(F.count(F.lit(1)).alias("n"))
+    sig_groups = sig_count.select("sig", "n", F.explode("sig").alias("group"))
+    reach = (sig_groups.alias("a").join(sig_groups.alias("b"), "group")
+             .select(F.col("a.sig").alias("sig"), F.col("b.sig").alias("other"), F.col("b.n").alias("n"))
+             .distinct()
+             .groupBy("sig").agg((F.sum("n") - 1).alias("large_degree")))
+    large_degree = sig.join(reach, "sig").select("item", "sig", "large_degree")
+    # neighbours through small groups that share no large group with the item
+    pairs = (small.alias("a").join(small.alias("b"), "group")
+             .where(F.col("a.item") != F.col("b.item"))
+             .select(F.col("a.item").alias("item"), F.col("b.item").alias("other")).distinct())
+    sa = sig.select(F.col("item"), F.col("sig").alias("sig_a"))
+    sb = sig.select(F.col("item").alias("other"), F.col("sig").alias("sig_b"))
+    extra = (pairs.join(sa, "item", "left").join(sb, "other", "left")
+             .where(F.col("sig_a").isNull() | F.col("sig_b").isNull() |
+                    ~F.arrays_overlap("sig_a", "sig_b"))
+             .groupBy("item").agg(F.count(F.lit(1)).alias("small_degree")))
+    items = inc.select("item").distinct()
+    return (items.join(large_degree.select("item", "large_degree"), "item", "left")
+            .join(extra, "item", "left")
+            .select("item", (F.coalesce("large_degree", F.lit(0)) +
+                             F.coalesce("small_degree", F.lit(0))).cast("bigint").alias("degree")))

@@ -8,7 +8,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.graph import connected_components, incidence_pagerank
+from marketlens.operators.graph import (
+    connected_components, cooccurrence_degree, incidence_pagerank,
+)
 from marketlens.plans import common
 from marketlens.sources.tables import Tables
 
@@ -66,10 +68,7 @@ def copurchase_product_rank(spark, base: str) -> DataFrame:
     inc = common.lines(t).select(F.col("order_id").alias("group"), F.col("product_id").alias("item")) \
         .distinct()
     scores = incidence_pagerank(inc)
-    pairs = (inc.alias("a").join(inc.alias("b"), "group")
-             .where(F.col("a.item") != F.col("b.item"))
-             .select(F.col("a.item").alias("item"), F.col("b.item").alias("other")).distinct())
-    degree = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("degree"))
+    degree = cooccurrence_degree(inc)
     return (scores.join(degree, "item", "left")
             .select(F.col("item").alias("product_id"), "score",
                     F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree")))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import month_start
+from marketlens.operators.ranking import rank_by_value
 from marketlens.operators.topk import top_n_per_group
 from marketlens.plans import common
 from marketlens.plans.common import CANCELED_STATUSES
@@ -131,22 +132,24 @@ PARETO_PERCENTS = (1, 5, 10, 20, 50)
 def seller_pareto_share(spark, base: str) -> DataFrame:
     """Share of revenue earned by the top 1, 5, 10, 20 and 50 percent of sellers.
 
-    Sellers are ranked once by revenue; the rank is a global order over the
-    per-seller totals (one row per seller), not over lines."""
+    Sellers are ranked by revenue with :func:`rank_by_value` (no single-task
+    sort).  Per distinct revenue value ``v`` held by ``c`` sellers starting at
+    rank ``r``, the first ``k`` sellers take ``min(c, max(0, k - r + 1))``
+    of them, so ties at the boundary are split exactly."""
     t = Tables(spark, base)
-    r = seller_revenue(t)
-    w = Window.orderBy(F.col("revenue").desc(), "seller_id")
-    ranked = r.select("revenue", F.row_number().over(w).alias("rn"),
-                      F.count(F.lit(1)).over(Window.partitionBy()).alias("n"))
-    aggs = [F.sum("revenue").cast("double").alias("total"), F.max("n").alias("n")]
+    r = rank_by_value(seller_revenue(t), "revenue", ascending=False, out="r")
+    per_value = r.groupBy("revenue", "r").agg(F.count(F.lit(1)).alias("c"))
+    n = per_value.agg(F.sum("c")).scalar()
+    aggs = [F.sum(F.col("revenue") * F.col("c")).cast("double").alias("total")]
     for p in PARETO_PERCENTS:
-        k = F.ceil(F.lit(p) * F.col("n") / F.lit(100))
-        aggs.append(F.sum(F.when(F.col("rn") <= k, F.col("revenue"))).cast("double").alias(f"top_{p}"))
-    totals = ranked.agg(*aggs)
+        k = F.ceil(F.lit(p) * n / F.lit(100))
+        taken = F.least(F.col("c"), F.greatest(F.lit(0), k - F.col("r") + 1))
+        aggs.append(F.sum(F.col("revenue") * taken).cast("double").alias(f"top_{p}"))
+    totals = per_value.agg(*aggs)
     stack = ", ".join(f"{p}, top_{p}" for p in PARETO_PERCENTS)
-    return (totals.selectExpr("n", "total", f"stack({len(PARETO_PERCENTS)}, {stack}) AS (top_percent, top)")
+    return (totals.selectExpr("total", f"stack({len(PARETO_PERCENTS)}, {stack}) AS (top_percent, top)")
             .select(F.col("top_percent").cast("int"),
-                    F.ceil(F.col("top_percent") * F.col("n") / F.lit(100)).cast("bigint").alias("sellers"),
+                    F.ceil(F.col("top_percent") * n / F.lit(100)).cast("bigint").alias("sellers"),
                     (F.col("top") / F.col("total")).alias("share")))
 
 

@@ -74,3 +74,24 @@ def test_write_overwrite_through_a_data_source(spark):
     bad = spark.range(1).select(F.raise_error(F.lit("boom")).alias("x"))
     with pytest.raises(Exception):
         write_overwrite(bad, "parquet", path=path)
+
+
+@pytest.mark.parametrize("limit", [1, 2, 3, 100])
+def test_cooccurrence_degree_matches_pairs_for_any_pair_limit(spark, limit):
+    from marketlens.operators.graph import cooccurrence_degree
+    rng = random.Random(5)
+    rows = set()
+    for g in range(40):
+        size = rng.choice([1, 2, 3, 5, 8])
+        for item in rng.sample(range(30), size):
+            rows.add((f"g{g}", f"i{item:02d}"))
+    groups = {}
+    for g, i in rows:
+        groups.setdefault(g, set()).add(i)
+    nbrs = {}
+    for members in groups.values():
+        for i in members:
+            nbrs.setdefault(i, set()).update(members - {i})
+    inc = spark.createDataFrame(sorted(rows), "group string, item string")
+    got = {r.item: r.degree for r in cooccurrence_degree(inc, pair_limit=limit).collect()}
+    assert got == {i: len(n) for i, n in nbrs.items()}
