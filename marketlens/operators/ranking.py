@@ -8,31 +8,38 @@ from pyspark.sql import functions as F
 BUCKETS = 1024
 
 
-def rank_by_value(df: DataFrame, col: str, ascending: bool = True, out: str = "rank",
-                  buckets: int = BUCKETS) -> DataFrame:
-    """Add ``out`` = 1 + number of rows whose ``col`` sorts strictly before
-    this row's value (SQL ``RANK``: equal values share a rank).
+def value_ranks(df: DataFrame, col: str, ascending: bool = True, out: str = "rank",
+                buckets: int = BUCKETS) -> DataFrame:
+    """``col, out`` for every distinct value of ``col``: 1 + the number of
+    rows of ``df`` whose value sorts strictly before it (SQL ``RANK``).
 
     A ``rank()`` window without ``PARTITION BY`` sorts every row in one task.
     Here rows are first counted per distinct value; the distinct values are
     cut into ``buckets`` equal-width ranges; prefix sums run over the bucket
-    totals (``buckets`` rows) and, in parallel, within each bucket; the ranks
-    are joined back by value.  ``col`` must be numeric and non-null.
+    totals (``buckets`` rows) and, in parallel, within each bucket.  ``col``
+    must be numeric and non-null.
     """
     key = F.col(col).cast("double")
     sign = 1.0 if ascending else -1.0
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", key * sign)
-    lo, hi = counts.agg(F.min("_k"), F.max("_k")).first()
-    if lo is None:
-        return df.withColumn(out, F.lit(None).cast("bigint"))
-    width = (hi - lo) / buckets if hi > lo else 1.0
+    # value range as scalar subqueries: evaluated once inside the plan
+    lo = counts.agg(F.min("_k")).scalar()
+    hi = counts.agg(F.max("_k")).scalar()
+    width = F.when(hi > lo, (hi - lo) / F.lit(buckets)).otherwise(F.lit(1.0))
     counts = counts.withColumn(
-        "_b", F.least(F.floor((F.col("_k") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)))
+        "_b", F.least(F.floor((F.col("_k") - lo) / width), F.lit(buckets - 1)))
     totals = counts.groupBy("_b").agg(F.sum("_n").alias("_bn"))
     offsets = totals.select(
         "_b", (F.sum("_bn").over(Window.orderBy("_b")) - F.col("_bn")).alias("_off"))
     within = Window.partitionBy("_b").orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (counts.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-              .join(offsets, "_b", "inner")
-              .select(col, (F.col("_off") + F.col("_before") + 1).cast("bigint").alias(out)))
-    return df.join(ranked, col, "inner")
+    return (counts.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+            .join(offsets, "_b", "inner")
+            .select(col, (F.col("_off") + F.col("_before") + 1).cast("bigint").alias(out)))
+
+
+def rank_by_value(df: DataFrame, col: str, ascending: bool = True, out: str = "rank",
+                  buckets: int = BUCKETS) -> DataFrame:
+    """``df`` with ``out`` = SQL ``RANK`` of ``col`` over all rows (equal
+    values share a rank), computed by :func:`value_ranks` and joined back by
+    value."""
+    return df.join(value_ranks(df, col, ascending, out, buckets), col, "inner")

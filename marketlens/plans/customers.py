@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import month_start
-from marketlens.operators.ranking import rank_by_value
+from marketlens.operators.ranking import value_ranks
 from marketlens.plans import common
 from marketlens.sources.tables import Tables
 
@@ -43,7 +43,7 @@ def customer_rfm(spark, base: str) -> DataFrame:
     orders are left out.
 
     The scores need each person's rank among all persons.  Ranks come from
-    :func:`rank_by_value`, which counts persons per distinct value and sums
+    :func:`value_ranks`, which counts persons per distinct value and sums
     those counts in range buckets, so no single task sorts all persons.
     """
     t = Tables(spark, base)
@@ -57,9 +57,9 @@ def customer_rfm(spark, base: str) -> DataFrame:
                    "frequency", "monetary"))
     # one row per person; ranking reads it several times, so cut the lineage
     rfm = rfm.checkpoint(eager=True)
-    rfm = rank_by_value(rfm, "recency_days", ascending=True, out="r_rank")
-    rfm = rank_by_value(rfm, "frequency", ascending=False, out="f_rank")
-    rfm = rank_by_value(rfm, "monetary", ascending=False, out="m_rank")
+    rfm = (rfm.join(value_ranks(rfm, "recency_days", ascending=True, out="r_rank"), "recency_days")
+              .join(value_ranks(rfm, "frequency", ascending=False, out="f_rank"), "frequency")
+              .join(value_ranks(rfm, "monetary", ascending=False, out="m_rank"), "monetary"))
     persons = rfm.agg(F.count(F.lit(1))).scalar()
     return rfm.select("customer_unique_id", "recency_days", "frequency", "monetary",
                       _quintile("r_rank", persons).alias("r_score"),
