@@ -28,12 +28,11 @@ def distinct_on(df: DataFrame, keys: Sequence[str], cluster_by: str | None = Non
 
 def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
              columns: Sequence[str] | None = None) -> DataFrame:
-    """Per ``keys``, the row that sorts first by ``order``.
+    """Per ``keys``, the row that sorts first by the ``order`` expressions
+    (ascending; negate a numeric expression to sort it descending).
 
-    Runs as one hash aggregate of ``min_by(struct(columns), struct(order))``,
-    so a hot key is combined map-side instead of being sorted in one task.
-    ``order`` items may be descending via ``F.desc``-like negation helpers; use
-    :func:`desc_key` to flip a column.
+    Runs as one aggregate of ``min_by(struct(columns), struct(order))``, so a
+    hot key is combined map-side instead of being sorted in one task.
     """
     columns = [c for c in (columns or df.columns) if c not in keys]
     ordering = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])

@@ -8,7 +8,6 @@ results are joined to orders, buyers and products.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

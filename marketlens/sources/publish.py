@@ -18,7 +18,6 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "table_name string, version string, path string, mode string, " \
                 "committed_at timestamp_ntz, rows bigint, meta string"
