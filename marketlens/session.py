@@ -8,8 +8,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job assumes.  Timestamps in the extracts are zone-less, so the
 # session time zone is pinned to keep calendar arithmetic independent of the
-# host; AQE re-plans joins and coalesces or splits skewed shuffle partitions.
+# host; AQE re-plans joins and coalesces or splits skewed shuffle partitions;
+# streaming state lives in RocksDB (on local disk, spilling, with snapshots in
+# the checkpoint) rather than in executor memory.
 JOB_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +22,29 @@ JOB_SETTINGS = {
 }
 
 
+ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Shuffle and scan sizing for a run over ``input_bytes`` of Parquet on
+    ``cores`` executor cores.
+
+    Scans split files into ``ADVISORY_PARTITION_BYTES`` pieces; shuffles
+    start with enough partitions for that piece size (at least two waves of
+    the cores) and AQE coalesces small ones and splits skewed ones at run
+    time, so no reduce task holds more than a few hundred MB.
+    """
+    pieces = max(1, -(-input_bytes // ADVISORY_PARTITION_BYTES))
+    initial = max(2 * cores, pieces)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(ADVISORY_PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ADVISORY_PARTITION_BYTES),
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(ADVISORY_PARTITION_BYTES),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "marketlens",
                   extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the job settings applied."""
