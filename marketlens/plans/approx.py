@@ -3,6 +3,8 @@ exact distinct counts, quantiles and heavy hitters."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def approx_delivery_percentiles(spark, base: str, accuracy: int = 10000) -> Data
                     F.col("_q")[1].cast("int").alias("p90"), F.col("_q")[2].cast("int").alias("p99")))
 
 
-def approx_top_sellers(spark, base: str, report_share: float = 0.0075, k: int = 200,
+def approx_top_sellers(spark, base: str, report_share: float = 0.0075,
                        tracked: int = 10000) -> DataFrame:
     """Heavy-hitter sellers by line count in one pass.
 
@@ -45,8 +47,11 @@ def approx_top_sellers(spark, base: str, report_share: float = 0.0075, k: int =
     per task, merged across tasks) estimates counts with an error far below
     0.1% of the lines; sellers whose estimate reaches ``report_share`` of all
     lines are reported, which catches every seller above 1% and none below
-    0.5%."""
+    0.5%.  Fewer than ``2 / report_share`` sellers can have an estimate at
+    that share (true share plus the sketch's small error), so asking the
+    sketch for that many items never drops one that qualifies."""
     t = Tables(spark, base)
+    k = math.ceil(2 / report_share)
     agg = t.order_lines.agg(F.count(F.lit(1)).alias("n"),
                             F.expr(f"approx_top_k(seller_id, {k}, {tracked})").alias("top"))
     return (agg.select("n", F.explode("top").alias("e"))
