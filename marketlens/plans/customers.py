@@ -7,11 +7,12 @@ whose buyer record is unknown are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import month_start
 from marketlens.operators.ranking import value_ranks
+from marketlens.operators.sequence import previous_in_key
 from marketlens.plans import common
 from marketlens.sources.tables import Tables
 
@@ -99,16 +100,19 @@ def first_last_purchase(spark, base: str) -> DataFrame:
 
 def repeat_purchase_gap(spark, base: str) -> DataFrame:
     """Every repeat order with the previous order of the same person and the
-    gap between them in days."""
+    gap between them in days.  Orders are sequenced per person and purchase
+    day, so a person with very many orders is spread over many tasks."""
     t = Tables(spark, base)
-    po = common.person_orders(t).select("customer_unique_id", "order_id", "order_purchase_timestamp")
-    w = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
-    ts = F.unix_micros(F.col("order_purchase_timestamp").cast("timestamp"))
-    seq = po.select("customer_unique_id", "order_id",
-                    F.lag("order_id").over(w).alias("previous_order_id"),
-                    ((ts - F.lag(ts).over(w)) / F.lit(86_400_000_000.0)).alias("gap_days"),
-                    F.row_number().over(w).cast("int").alias("order_number"))
-    return seq.where(F.col("previous_order_id").isNotNull())
+    po = common.person_orders(t).select(
+        "customer_unique_id", "order_id", "order_purchase_timestamp",
+        F.unix_micros(F.col("order_purchase_timestamp").cast("timestamp")).alias("_us"))
+    seq = previous_in_key(po, "customer_unique_id", ["order_purchase_timestamp", "order_id"],
+                          ["order_id", "_us"], F.to_date("order_purchase_timestamp"),
+                          position="order_number")
+    return (seq.where(F.col("previous_order_id").isNotNull())
+            .select("customer_unique_id", "order_id", "previous_order_id",
+                    ((F.col("_us") - F.col("previous__us")) / F.lit(86_400_000_000.0)).alias("gap_days"),
+                    "order_number"))
 
 
 # Reference SQL (DuckDB dialect) for the tests.

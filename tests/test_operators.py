@@ -95,3 +95,22 @@ def test_cooccurrence_degree_matches_pairs_for_any_pair_limit(spark, limit):
     inc = spark.createDataFrame(sorted(rows), "group string, item string")
     got = {r.item: r.degree for r in cooccurrence_degree(inc, pair_limit=limit).collect()}
     assert got == {i: len(n) for i, n in nbrs.items()}
+
+
+def test_previous_in_key_matches_a_plain_window_with_a_hot_key(spark):
+    from marketlens.operators.sequence import previous_in_key
+    rng = random.Random(9)
+    rows = []
+    for i in range(600):
+        key = "hot" if i % 3 else f"k{rng.randint(0, 40)}"
+        ts = dt.datetime(2023, 1, 1) + dt.timedelta(hours=rng.randint(0, 24 * 20))
+        rows.append((key, ts, f"o{i:04d}"))
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, id string")
+    got = {r.id: (r.previous_id, r.position) for r in
+           previous_in_key(df, "k", ["ts", "id"], ["id"], F.to_date("ts")).collect()}
+    expected = {}
+    for key in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
+        for pos, r in enumerate(seq):
+            expected[r[2]] = (seq[pos - 1][2] if pos else None, pos + 1)
+    assert got == expected
