@@ -77,14 +77,16 @@ def order_values(t: Tables) -> DataFrame:
                     .agg(F.sum(F.col("price") + F.col("freight_value")).alias("value")))
 
 
-def person_orders(t: Tables, exclude_canceled: bool = False) -> DataFrame:
+def person_orders(t: Tables, exclude_canceled: bool = False, with_value: bool = True) -> DataFrame:
     """Distinct orders of known buyers with the buyer's person
-    (``customer_unique_id``), state and the order's ``value`` (0 without lines)."""
+    (``customer_unique_id``), state and, with ``with_value``, the order's
+    ``value`` (0 without lines)."""
     o = orders(t)
     if exclude_canceled:
         o = o.where(~F.col("order_status").isin(*CANCELED_STATUSES))
     b = buyers(t).select("customer_id", "customer_unique_id", "customer_state")
-    v = order_values(t)
-    return (o.join(b, "customer_id", "inner")
-             .join(v, "order_id", "left")
-             .withColumn("value", F.coalesce(F.col("value"), F.lit(0).cast("decimal(23,2)"))))
+    po = o.join(b, "customer_id", "inner")
+    if not with_value:
+        return po
+    return (po.join(order_values(t), "order_id", "left")
+              .withColumn("value", F.coalesce(F.col("value"), F.lit(0).cast("decimal(23,2)"))))

@@ -22,7 +22,7 @@ def repeat_buyer_rate(spark, base: str) -> DataFrame:
     more orders), the repeat rate and their orders.  Canceled and unavailable
     orders are left out."""
     t = Tables(spark, base)
-    po = common.person_orders(t, exclude_canceled=True)
+    po = common.person_orders(t, exclude_canceled=True, with_value=False)
     persons = (po.groupBy("customer_unique_id")
                .agg(F.min_by("customer_state", F.struct("order_purchase_timestamp", "order_id"))
                     .alias("state"), F.count(F.lit(1)).alias("orders")))
@@ -72,7 +72,7 @@ def cohort_retention(spark, base: str) -> DataFrame:
     """Monthly cohorts of first purchases and how many persons of each cohort
     buy in each later month."""
     t = Tables(spark, base)
-    pm = (common.person_orders(t)
+    pm = (common.person_orders(t, with_value=False)
           .select("customer_unique_id", month_start("order_purchase_timestamp").alias("month"))
           .distinct())
     first = pm.groupBy("customer_unique_id").agg(F.min("month").alias("cohort"))
@@ -103,7 +103,7 @@ def repeat_purchase_gap(spark, base: str) -> DataFrame:
     gap between them in days.  Orders are sequenced per person and purchase
     day, so a person with very many orders is spread over many tasks."""
     t = Tables(spark, base)
-    po = common.person_orders(t).select(
+    po = common.person_orders(t, with_value=False).select(
         "customer_unique_id", "order_id", "order_purchase_timestamp",
         F.unix_micros(F.col("order_purchase_timestamp").cast("timestamp")).alias("_us"))
     seq = previous_in_key(po, "customer_unique_id", ["order_purchase_timestamp", "order_id"],
