@@ -179,3 +179,28 @@ def table_overwrite(spark: SparkSession, base: str, root: str | None = None,
     write_overwrite(table, fmt, path=path)
     write_overwrite(table, fmt, path=path)
     return spark.read.format(fmt).load(path)
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+
+SALES_MART_JOB_SQL = marts.SALES_SQL
+
+DELIVERY_MART_JOB_SQL = marts.DELIVERY_SQL
+
+TABLE_OVERWRITE_SQL = marts.DELIVERY_SQL
+
+SALES_MART_PARTITIONED_WRITE_SQL = """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS rows, sum(revenue) AS revenue
+FROM (""" + marts.SALES_SQL + """) GROUP BY 1
+"""
+
+BUSINESS_MARTS_JOB_SQL = """
+SELECT 'state_customers' AS table_name, count(*) AS rows
+FROM (SELECT DISTINCT customer_state FROM buyers)
+UNION ALL
+SELECT 'state_payment', count(DISTINCT b.customer_state) + max(CASE WHEN b.customer_state IS NULL THEN 1 ELSE 0 END)
+FROM buyers b JOIN market_orders o ON b.customer_id = o.customer_id JOIN order_payments p ON o.order_id = p.order_id
+UNION ALL
+SELECT 'category_reviews', count(*)
+FROM (SELECT DISTINCT cp.product_category_name FROM order_lines l JOIN catalog_products cp ON l.product_id = cp.product_id)
+"""

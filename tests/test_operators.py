@@ -114,3 +114,13 @@ def test_previous_in_key_matches_a_plain_window_with_a_hot_key(spark):
         for pos, r in enumerate(seq):
             expected[r[2]] = (seq[pos - 1][2] if pos else None, pos + 1)
     assert got == expected
+
+
+def test_dataset_summary_counts_every_table(spark):
+    from marketlens.schemas import RAW_TABLES
+    from marketlens.sources.tables import dataset_summary
+    from tests.helpers import data_dir
+    base = data_dir("odd")
+    got = {r.table_name: (r.columns, r.rows) for r in dataset_summary(spark, base).collect()}
+    for name, cols in RAW_TABLES.items():
+        assert got[name] == (len(cols), len(pd.read_parquet(f"{base}/{name}.parquet")))
