@@ -54,7 +54,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 
 def incidence_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                       max_iter: int = 400, steps_per_stage: int = 8) -> DataFrame:
+                       max_iter: int = 400, steps_per_stage: int = 3) -> DataFrame:
     """PageRank on the co-occurrence graph of ``incidence`` (``group, item``
     rows): two items are linked with weight = number of groups holding both.
 
