@@ -31,7 +31,7 @@ def approx_delivery_percentiles(spark, base: str, accuracy: int = 10000) -> Data
     """Per buyer state: delivered orders and approximate 50th, 90th and 99th
     percentiles of delivery days (a mergeable quantile summary per group)."""
     t = Tables(spark, base)
-    d = common.delivered_orders(common.order_states(t))
+    d = common.delivered_orders(common.order_states(t, common.is_delivered()))
     q = F.percentile_approx("delivery_days", [0.5, 0.9, 0.99], accuracy)
     return (d.groupBy(F.col("customer_state").alias("state"))
             .agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))

@@ -29,7 +29,7 @@ def _nearest_rank(col: str, q: float):
 def delivery_sla_by_state(spark, base: str) -> DataFrame:
     """Per buyer state: delivered orders, on-time rate and delivery-day statistics."""
     t = Tables(spark, base)
-    d = common.delivered_orders(common.order_states(t))
+    d = common.delivered_orders(common.order_states(t, common.is_delivered()))
     return (d.groupBy(F.col("customer_state").alias("state"))
             .agg(F.count(F.lit(1)).alias("delivered"),
                  F.avg((~F.col("late")).cast("double")).alias("on_time_rate"),
@@ -41,7 +41,8 @@ def delivery_sla_by_state(spark, base: str) -> DataFrame:
 def estimate_error_by_state(spark, base: str) -> DataFrame:
     """Per buyer state and purchase month: how far promised dates miss delivery."""
     t = Tables(spark, base)
-    d = common.delivered_orders(common.order_states(t)).withColumn("error", -F.col("delay_days"))
+    d = common.delivered_orders(common.order_states(t, common.is_delivered())) \
+        .withColumn("error", -F.col("delay_days"))
     return (d.groupBy(F.col("customer_state").alias("state"),
                       month_start("order_purchase_timestamp").alias("month"))
             .agg(F.count(F.lit(1)).alias("orders"),
@@ -53,7 +54,8 @@ def estimate_error_by_state(spark, base: str) -> DataFrame:
 def seller_late_rate(spark, base: str) -> DataFrame:
     """Per seller: lines of delivered orders, how many arrived late, and the mean delay."""
     t = Tables(spark, base)
-    d = common.delivered_orders(common.orders(t)).select("order_id", "late", "delay_days")
+    d = common.delivered_orders(common.orders(t, common.is_delivered())) \
+        .select("order_id", "late", "delay_days")
     return (common.lines(t).join(d, "order_id", "inner").groupBy("seller_id")
             .agg(F.count(F.lit(1)).alias("delivered_lines"),
                  F.count(F.when(F.col("late"), 1)).alias("late_lines"),
@@ -66,9 +68,9 @@ def seller_late_rate(spark, base: str) -> DataFrame:
 def approval_lag_stats(spark, base: str) -> DataFrame:
     """Approval lag by the type of the order's first payment ('none' without one)."""
     t = Tables(spark, base)
-    first_pay = (common.payments(t).where(F.col("payment_sequential") == 1)
+    first_pay = (common.payments(t, F.col("payment_sequential") == 1)
                  .select("order_id", "payment_type"))
-    o = (common.orders(t).where(F.col("order_approved_at").isNotNull())
+    o = (common.orders(t, F.col("order_approved_at").isNotNull())
          .join(first_pay, "order_id", "left")
          .select(F.coalesce("payment_type", F.lit("none")).alias("payment_type"),
                  seconds_between("order_approved_at", "order_purchase_timestamp").alias("lag")))
@@ -82,7 +84,7 @@ def approval_lag_stats(spark, base: str) -> DataFrame:
 def carrier_handoff_by_seller(spark, base: str) -> DataFrame:
     """Per seller: lines handed to the carrier, late hand-offs and mean slack."""
     t = Tables(spark, base)
-    o = (common.orders(t).where(F.col("order_delivered_carrier_date").isNotNull())
+    o = (common.orders(t, F.col("order_delivered_carrier_date").isNotNull())
          .select("order_id", "order_delivered_carrier_date"))
     rows = common.lines(t).join(o, "order_id", "inner").select(
         "seller_id",

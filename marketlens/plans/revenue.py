@@ -52,7 +52,7 @@ def monthly_gmv_by_category(spark, base: str) -> DataFrame:
     """Per purchase month and display category: GMV, items and orders, without
     canceled or unavailable orders."""
     t = Tables(spark, base)
-    o = (common.orders(t).where(~F.col("order_status").isin(*CANCELED_STATUSES))
+    o = (common.orders(t, common.not_canceled())
          .select("order_id", month_start("order_purchase_timestamp").alias("month")))
     per_order_cat = (common.lines(t).join(_category_english(t), "product_id", "left")
                      .withColumn("category", F.coalesce("category", F.lit("unknown")))
@@ -257,7 +257,7 @@ def gmv_cube_state_category(spark, base: str) -> DataFrame:
 def installment_profile(spark, base: str) -> DataFrame:
     """Credit-card payments per number of instalments, with value per instalment."""
     t = Tables(spark, base)
-    p = common.payments(t).where(F.col("payment_type") == "credit_card")
+    p = common.payments(t, F.col("payment_type") == "credit_card")
     return (p.groupBy("payment_installments")
             .agg(F.count(F.lit(1)).alias("payments"),
                  F.sum("payment_value").cast("decimal(22,2)").alias("total_value"),

@@ -81,7 +81,7 @@ def reviews_after_delivery(spark, base: str, days: int = 7) -> DataFrame:
     after the delivery time: an equi-join on the order plus a time-interval
     condition, evaluated inside the join."""
     t = Tables(spark, base)
-    o = (common.orders(t).where(F.col("order_delivered_customer_date").isNotNull())
+    o = (common.orders(t, F.col("order_delivered_customer_date").isNotNull())
          .select("order_id", F.col("order_delivered_customer_date").alias("delivered")))
     r = common.reviews(t).select("review_id", "order_id", "review_score", "review_creation_date")
     cond = ((r["order_id"] == o["order_id"]) &
@@ -108,7 +108,7 @@ def latest_review_per_order(spark, base: str) -> DataFrame:
 def orders_without_review(spark, base: str) -> DataFrame:
     """Per buyer state: delivered orders and those that received no review."""
     t = Tables(spark, base)
-    o = common.order_states(t).where(F.col("order_status") == "delivered")
+    o = common.order_states(t, F.col("order_status") == "delivered")
     reviewed = t.order_reviews.select("order_id").distinct().withColumn("_r", F.lit(True))
     return (o.join(reviewed, "order_id", "left")
             .groupBy(F.col("customer_state").alias("state"))
@@ -122,7 +122,7 @@ def review_word_counts(spark, base: str, n: int = 50) -> DataFrame:
     how often they occur and in how many reviews.  Words are counted per review
     first, so a review is one row per distinct word before the shuffle."""
     t = Tables(spark, base)
-    r = common.reviews(t).where(F.col("review_comment_message").isNotNull())
+    r = common.reviews(t, F.col("review_comment_message").isNotNull())
     per_review = (r.select("review_score", "review_id", "order_id",
                            F.explode(words("review_comment_message")).alias("word"))
                   .groupBy("review_score", "review_id", "order_id", "word")
