@@ -46,9 +46,22 @@ def month_start(c) -> Column:
 
 
 def seconds_between(end, start) -> Column:
-    """Exact seconds from ``start`` to ``end`` as a double (microsecond precision)."""
-    return (F.unix_micros(_col(end).cast("timestamp")) -
-            F.unix_micros(_col(start).cast("timestamp"))) / F.lit(1_000_000.0)
+    """Exact seconds from ``start`` to ``end`` as a double (microsecond
+    precision), measured on the zone-less clock: never shifted by daylight
+    saving changes of the session time zone."""
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)
+
+
+def epoch_micros(c) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c))
+
+
+def hour_start(c) -> Column:
+    """A zone-less timestamp truncated to its hour (stays ``TIMESTAMP_NTZ``)."""
+    c = _col(c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c),
+                                F.lit(0), F.lit(0))
 
 
 def hours_between(end, start) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.calendar import month_start
+from marketlens.functions.calendar import epoch_micros, month_start
 from marketlens.operators.ranking import value_ranks
 from marketlens.operators.sequence import previous_in_key
 from marketlens.plans import common
@@ -105,7 +105,7 @@ def repeat_purchase_gap(spark, base: str) -> DataFrame:
     t = Tables(spark, base)
     po = common.person_orders(t, with_value=False).select(
         "customer_unique_id", "order_id", "order_purchase_timestamp",
-        F.unix_micros(F.col("order_purchase_timestamp").cast("timestamp")).alias("_us"))
+        epoch_micros("order_purchase_timestamp").alias("_us"))
     seq = previous_in_key(po, "customer_unique_id", ["order_purchase_timestamp", "order_id"],
                           ["order_id", "_us"], F.to_date("order_purchase_timestamp"),
                           position="order_number")

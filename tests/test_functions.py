@@ -39,3 +39,21 @@ def test_bernoulli_keep_is_deterministic_and_near_fraction(spark):
     b = df.repartition(13).where(bernoulli_keep(0.1, 7, "k"))
     assert sorted(r.id for r in a.collect()) == sorted(r.id for r in b.collect())
     assert 1800 < a.count() < 2200
+
+
+def test_time_arithmetic_ignores_session_time_zone(spark):
+    import datetime as dt
+
+    from marketlens.functions.calendar import epoch_micros, hour_start, seconds_between
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2023, 3, 11, 12, 30), dt.datetime(2023, 3, 12, 12))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        r = df.select(seconds_between("b", "a").alias("s"), hour_start("a").alias("h"),
+                      epoch_micros("a").alias("e")).first()
+        assert r.s == 84600.0
+        assert r.h == dt.datetime(2023, 3, 11, 12, 0)
+        assert r.e == 1678537800 * 1_000_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
