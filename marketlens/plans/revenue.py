@@ -122,7 +122,7 @@ def seller_rank_per_state(spark, base: str) -> DataFrame:
         "seller_state", "seller_id", "revenue",
         F.dense_rank().over(by_state.orderBy(F.col("revenue").desc())).alias("rank"),
         (F.col("revenue").cast("double") /
-         F.sum("revenue").over(by_state).cast("double")).alias("share"))
+         F.nullif(F.sum("revenue").over(by_state).cast("double"), F.lit(0.0))).alias("share"))
 
 
 PARETO_PERCENTS = (1, 5, 10, 20, 50)
@@ -149,7 +149,7 @@ def seller_pareto_share(spark, base: str) -> DataFrame:
     return (totals.selectExpr("total", f"stack({len(PARETO_PERCENTS)}, {stack}) AS (top_percent, top)")
             .select(F.col("top_percent").cast("int"),
                     F.ceil(F.col("top_percent") * n / F.lit(100)).cast("bigint").alias("sellers"),
-                    (F.col("top") / F.col("total")).alias("share")))
+                    (F.col("top") / F.nullif(F.col("total"), F.lit(0.0))).alias("share")))
 
 
 def seller_cumulative_revenue(spark, base: str) -> DataFrame:
