@@ -45,16 +45,21 @@ def month_start(c) -> Column:
     return F.trunc(F.to_date(_col(c)), "month")
 
 
-def seconds_between(end, start) -> Column:
-    """Exact seconds from ``start`` to ``end`` as a double (microsecond
-    precision), measured on the zone-less clock: never shifted by daylight
-    saving changes of the session time zone."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)
+def epoch_micros(c) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, built from
+    its calendar fields (day number, hour, minute, second with fraction), so
+    the session time zone and its daylight-saving changes never enter."""
+    c = _col(c)
+    return (F.unix_date(F.to_date(c)).cast("long") * F.lit(86_400_000_000)
+            + F.hour(c).cast("long") * F.lit(3_600_000_000)
+            + F.minute(c).cast("long") * F.lit(60_000_000)
+            + (F.extract(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long"))
 
 
-def epoch_micros(c) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c))
+def seconds_between(end, start) -> Column:
+    """Exact seconds from ``start`` to ``end`` as a double (microsecond
+    precision), measured on the zone-less clock."""
+    return (epoch_micros(end) - epoch_micros(start)) / F.lit(1_000_000.0)
 
 
 def hour_start(c) -> Column:
