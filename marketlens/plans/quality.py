@@ -119,31 +119,29 @@ PROFILED_TABLES = ("market_orders", "order_lines", "catalog_products", "merchant
                    "order_payments", "order_reviews", "order_events", "zip_geo", "category_names")
 
 
-def _profile(df: DataFrame, table: str) -> DataFrame:
-    """Rows, NULLs and exact distinct non-NULL values of every column, in one
-    pass: columns are unpivoted to (column, value) pairs, counted per distinct
-    pair (combined map-side), then per column."""
-    cols = df.columns
-    pairs = df.select(F.explode(F.array(*[
+def _value_pairs(df: DataFrame, table: str) -> DataFrame:
+    """``table_name, column_name, value`` for every cell (values as text)."""
+    return df.select(F.lit(table).alias("table_name"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-        for c in cols])).alias("p")).select("p.column_name", "p.value")
-    per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return (per_value.groupBy("column_name")
-            .agg(F.sum("n").alias("rows"),
-                 F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
-                 F.count("value").alias("distinct_values"))
-            .select(F.lit(table).alias("table_name"), "column_name",
-                    F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"), "distinct_values"))
+        for c in df.columns])).alias("p")).select("table_name", "p.column_name", "p.value")
 
 
 def null_profile(spark, base: str) -> DataFrame:
-    """NULL and distinct-value profile of every column of every raw table."""
+    """Rows, NULLs and exact distinct non-NULL values of every column of every
+    raw table, in one pass: all tables are unpivoted to (table, column, value)
+    cells, counted per distinct cell (combined map-side), then per column.
+    Repeated rows count; strings compare byte for byte."""
     t = Tables(spark, base)
-    parts = [_profile(t[name], name) for name in PROFILED_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cells = None
+    for name in PROFILED_TABLES:
+        part = _value_pairs(t[name], name)
+        cells = part if cells is None else cells.unionByName(part)
+    per_value = cells.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return (per_value.groupBy("table_name", "column_name")
+            .agg(F.sum("n").cast("bigint").alias("rows"),
+                 F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
+                 .cast("bigint").alias("nulls"),
+                 F.count("value").alias("distinct_values")))
 
 
 def _quarantine_rules():
