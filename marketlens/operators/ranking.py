@@ -22,9 +22,9 @@ def value_ranks(df: DataFrame, col: str, ascending: bool = True, out: str = "ran
     key = F.col(col).cast("double")
     sign = 1.0 if ascending else -1.0
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", key * sign)
-    # value range as scalar subqueries: evaluated once inside the plan
-    lo = counts.agg(F.min("_k")).scalar()
-    hi = counts.agg(F.max("_k")).scalar()
+    # value range as one scalar subquery, evaluated once inside the plan
+    span = counts.agg(F.struct(F.min("_k").alias("lo"), F.max("_k").alias("hi"))).scalar()
+    lo, hi = span.getField("lo"), span.getField("hi")
     width = F.when(hi > lo, (hi - lo) / F.lit(buckets)).otherwise(F.lit(1.0))
     counts = counts.withColumn(
         "_b", F.least(F.floor((F.col("_k") - lo) / width), F.lit(buckets - 1)))

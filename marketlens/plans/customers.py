@@ -50,18 +50,18 @@ def customer_rfm(spark, base: str) -> DataFrame:
     t = Tables(spark, base)
     po = common.person_orders(t, exclude_canceled=True).withColumn(
         "pdate", F.to_date("order_purchase_timestamp"))
-    ref = po.agg(F.date_add(F.max("pdate"), 1)).scalar()
-    rfm = (po.groupBy("customer_unique_id")
-           .agg(F.max("pdate").alias("last"), F.count(F.lit(1)).alias("frequency"),
-                F.sum("value").cast("decimal(33,2)").alias("monetary"))
-           .select("customer_unique_id", F.datediff(ref, F.col("last")).alias("recency_days"),
-                   "frequency", "monetary"))
-    # one row per person; ranking reads it several times, so cut the lineage
-    rfm = rfm.checkpoint(eager=True)
+    per_person = (po.groupBy("customer_unique_id")
+                  .agg(F.max("pdate").alias("last"), F.count(F.lit(1)).alias("frequency"),
+                       F.sum("value").cast("decimal(33,2)").alias("monetary")))
+    # one row per person, read several times below: cut the lineage once
+    per_person = per_person.checkpoint(eager=True)
+    ref = per_person.agg(F.date_add(F.max("last"), 1)).scalar()
+    rfm = per_person.select("customer_unique_id", F.datediff(ref, F.col("last")).alias("recency_days"),
+                            "frequency", "monetary")
     rfm = (rfm.join(value_ranks(rfm, "recency_days", ascending=True, out="r_rank"), "recency_days")
               .join(value_ranks(rfm, "frequency", ascending=False, out="f_rank"), "frequency")
               .join(value_ranks(rfm, "monetary", ascending=False, out="m_rank"), "monetary"))
-    persons = rfm.agg(F.count(F.lit(1))).scalar()
+    persons = per_person.agg(F.count(F.lit(1))).scalar()
     return rfm.select("customer_unique_id", "recency_days", "frequency", "monetary",
                       _quintile("r_rank", persons).alias("r_score"),
                       _quintile("f_rank", persons).alias("f_score"),
