@@ -9,10 +9,12 @@ the greatest ``event_id``, so the order in which events arrive never matters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.calendar import epoch_micros
 from marketlens.operators.asof import asof_join
+from marketlens.operators.sequence import previous_in_key
 from marketlens.plans import common
 from marketlens.session import warehouse_dir
 from marketlens.sources.publish import publish, read_published
@@ -70,20 +72,32 @@ def order_status_merge(spark, base: str, root: str | None = None) -> DataFrame:
 def status_history(events: DataFrame) -> DataFrame:
     """Status periods per order: consecutive events with the same status are
     merged; ``valid_to`` is the start of the next period (NULL for the current
-    one).  A gaps-and-islands pass: a period starts where the status changes,
-    and the running count of starts numbers the periods."""
-    w = Window.partitionBy("order_id").orderBy("event_time", "event_id")
-    starts = events.withColumn(
-        "_start", F.coalesce(F.lag("order_status").over(w) != F.col("order_status"), F.lit(True)))
-    numbered = starts.withColumn("_period", F.sum(F.col("_start").cast("int")).over(w))
-    periods = (numbered.groupBy("order_id", "_period")
-               .agg(F.min_by("order_status", F.struct("event_time", "event_id")).alias("order_status"),
-                    F.min("event_time").alias("valid_from"), F.count(F.lit(1)).alias("events")))
-    wp = Window.partitionBy("order_id").orderBy("_period")
-    return periods.select(
-        "order_id", "valid_from", "order_status",
-        F.lead("valid_from").over(wp).alias("valid_to"),
-        F.lead("valid_from").over(wp).isNull().alias("is_current"), "events")
+    one) and ``events`` counts the merged events.
+
+    A period starts where the status differs from the previous event's.  Both
+    the previous event and the next period start are found with
+    :func:`previous_in_key` (per order and day, the second pass in reverse
+    time order), and event counts come from positions, so an order with a
+    very long history is not sequenced in one task.
+    """
+    ev = events.select("order_id", "event_id", "order_status", "event_time")
+    seq = previous_in_key(ev, "order_id", ["event_time", "event_id"], ["order_status"],
+                          F.to_date("event_time"), position="_pos")
+    starts = (seq.where(F.col("previous_order_status").isNull() |
+                        (F.col("previous_order_status") != F.col("order_status")))
+              .select("order_id", "order_status", F.col("event_time").alias("valid_from"),
+                      "_pos", (-epoch_micros("event_time")).alias("_rt"),
+                      (-F.col("event_id")).alias("_rid")))
+    nxt = previous_in_key(starts, "order_id", ["_rt", "_rid"], ["valid_from", "_pos"],
+                          -F.unix_date(F.to_date("valid_from")), prefix="_next_",
+                          position="_rpos")
+    totals = ev.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (nxt.join(totals, "order_id", "inner")
+            .select("order_id", "valid_from", "order_status",
+                    F.col("_next_valid_from").alias("valid_to"),
+                    F.col("_next_valid_from").isNull().alias("is_current"),
+                    (F.coalesce(F.col("_next__pos"), F.col("_n") + 1) - F.col("_pos"))
+                    .cast("bigint").alias("events")))
 
 
 def order_status_history_scd2(spark, base: str, root: str | None = None) -> DataFrame:

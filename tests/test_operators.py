@@ -124,3 +124,29 @@ def test_dataset_summary_counts_every_table(spark):
     got = {r.table_name: (r.columns, r.rows) for r in dataset_summary(spark, base).collect()}
     for name, cols in RAW_TABLES.items():
         assert got[name] == (len(cols), len(pd.read_parquet(f"{base}/{name}.parquet")))
+
+
+def test_status_history_matches_brute_force_with_a_long_order(spark):
+    from marketlens.plans.events import status_history
+    rng = random.Random(21)
+    rows, eid = [], 0
+    for order in ["hot"] * 300 + [f"o{i}" for i in range(60)]:
+        eid += 1
+        ts = dt.datetime(2023, 5, 1) + dt.timedelta(hours=rng.randint(0, 24 * 15))
+        rows.append((eid, order, rng.choice(["created", "approved", "shipped"]), ts))
+    df = spark.createDataFrame(rows, "event_id bigint, order_id string, order_status string, "
+                                     "event_time timestamp_ntz")
+    expected = set()
+    for order in {r[1] for r in rows}:
+        seq = sorted((r for r in rows if r[1] == order), key=lambda r: (r[3], r[0]))
+        periods = []
+        for r in seq:
+            if periods and periods[-1][1] == r[2]:
+                periods[-1][2] += 1
+            else:
+                periods.append([r[3], r[2], 1])
+        for i, (start, status, n) in enumerate(periods):
+            nxt = periods[i + 1][0] if i + 1 < len(periods) else None
+            expected.add((order, start, status, nxt, nxt is None, n))
+    got = {tuple(r) for r in status_history(df).collect()}
+    assert got == expected
