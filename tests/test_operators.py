@@ -150,3 +150,20 @@ def test_status_history_matches_brute_force_with_a_long_order(spark):
             expected.add((order, start, status, nxt, nxt is None, n))
     got = {tuple(r) for r in status_history(df).collect()}
     assert got == expected
+
+
+def test_asof_join_matches_brute_force_across_days(spark):
+    rng = random.Random(33)
+    start = dt.datetime(2023, 1, 1)
+    right = [(rng.choice(["hot", "hot", "a", "b"]), start + dt.timedelta(hours=rng.randint(0, 24 * 30)), i,
+              f"v{i}") for i in range(400)]
+    left = [(rng.choice(["hot", "a", "b", "c"]), start + dt.timedelta(hours=rng.randint(0, 24 * 30)), j)
+            for j in range(200)]
+    ldf = spark.createDataFrame(left, "k string, ts timestamp_ntz, lid int")
+    rdf = spark.createDataFrame(right, "k string, rt timestamp_ntz, id int, v string")
+    got = {r.lid: r.v for r in asof_join(ldf, rdf, ["k"], "ts", "rt", ["v"], ["id"]).collect()}
+    expected = {}
+    for k, ts, lid in left:
+        cands = [r for r in right if r[0] == k and r[1] <= ts]
+        expected[lid] = max(cands, key=lambda r: (r[1], r[2]))[3] if cands else None
+    assert got == expected
