@@ -57,3 +57,21 @@ def test_missing_column_fails(spark):
         df.write.parquet(f"{src}/{name}.parquet")
     with pytest.raises(MissingColumnError):
         jobs.run_delivery_job(spark, src, root)
+
+
+def test_status_merge_is_idempotent_and_inserts_unknown_orders(spark):
+    from marketlens.plans import common, events
+    from marketlens.sources.tables import Tables
+    root = shared_dir(spark, "test-merge")
+    base = data_dir("odd")
+    events.init_current_orders(spark, base, root)
+    ev = common.events(Tables(spark, base))
+    events.merge_order_status(spark, root, ev)
+    once = read_published(spark, root, events.CURRENT_ORDERS)
+    events.merge_order_status(spark, root, ev)
+    twice = read_published(spark, root, events.CURRENT_ORDERS)
+    assert _same(once, twice)
+    known = common.orders(Tables(spark, base)).select("order_id")
+    event_orders = ev.select("order_id").distinct()
+    expected = known.union(event_orders).distinct().count()
+    assert once.count() == expected == once.select("order_id").distinct().count()
