@@ -75,3 +75,16 @@ def test_status_merge_is_idempotent_and_inserts_unknown_orders(spark):
     event_orders = ev.select("order_id").distinct()
     expected = known.union(event_orders).distinct().count()
     assert once.count() == expected == once.select("order_id").distinct().count()
+
+
+def test_quarantine_and_clean_tables_split_the_orders(spark):
+    from marketlens.plans import common, quality
+    from marketlens.sources.tables import Tables
+    root = shared_dir(spark, "test-quarantine")
+    base = data_dir("odd")
+    bad = quality.raw_orders_quarantine(spark, base, root)
+    good = read_published(spark, root, "orders_valid")
+    orders = common.orders(Tables(spark, base))
+    assert good.count() + bad.count() == orders.count()
+    assert good.join(bad, "order_id", "inner").isEmpty()
+    assert bad.where("reasons IS NULL OR reasons = ''").isEmpty()
