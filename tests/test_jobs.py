@@ -88,3 +88,23 @@ def test_quarantine_and_clean_tables_split_the_orders(spark):
     assert good.count() + bad.count() == orders.count()
     assert good.join(bad, "order_id", "inner").isEmpty()
     assert bad.where("reasons IS NULL OR reasons = ''").isEmpty()
+
+
+def test_review_word_counts_ignore_case_and_unicode_form(spark):
+    import datetime as dt
+    import unicodedata
+
+    from marketlens.plans import reviews
+    from marketlens.schemas import RAW_TABLES, ddl
+    # review texts made up for the test
+    text = "Ótimo produto, ÓTIMO preço... entrega rápida!"
+    rows = [("r1", "o1", 5, None, text), ("r2", "o2", 5, None, text.upper()),
+            ("r3", "o3", 5, None, unicodedata.normalize("NFD", text.lower())),
+            ("r3", "o3", 5, None, unicodedata.normalize("NFD", text.lower())), ("r4", "o4", 1, None, None)]
+    t0 = dt.datetime(2023, 1, 1)
+    df = spark.createDataFrame([r + (t0, t0) for r in rows], ddl(RAW_TABLES["order_reviews"]))
+    base = shared_dir(spark, "test-words")
+    df.write.parquet(f"{base}/order_reviews.parquet")
+    got = {(r.word, r.occurrences, r.reviews) for r in reviews.review_word_counts(spark, base).collect()}
+    assert got == {("ótimo", 6, 3), ("produto", 3, 3), ("preço", 3, 3), ("entrega", 3, 3),
+                   ("rápida", 3, 3)}
