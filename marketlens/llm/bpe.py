@@ -18,18 +18,17 @@ import hashlib
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 
-from marketlens.llm.rows import pick
+from marketlens.llm.rows import id_type, map_columns, pick, text_blocks
 
 END = "\ue000"  # stands for the vocabulary's end-of-word mark inside the automaton
-WORDS_KEPT = 600_000
+WORDS_KEPT = 1_000_000
 # white space as the Unicode standard lists it
 SPACES = re.compile("[" + "".join(map(chr, [
     *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F,
@@ -208,20 +207,16 @@ def encode_documents(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", t
     with open(vocabulary, encoding="utf-8") as f:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[list[list]]) -> Iterator[Sequence]:
         encoder = _encoder(spec.value)
         for batch in batches:
-            rows = []
-            for key, body in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(body or "")
-                decoded = encoder.decode(ids)
-                row = (key, len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest())
-                rows.append(row + (ids.astype(np.int32), decoded.decode()) if keep_ids else row)
-            yield pd.DataFrame(rows, columns=names)
+            for keys, bodies in text_blocks(batch, text=1):
+                ids = [encoder.encode(body or "") for body in bodies]
+                decoded = [encoder.decode(i) for i in ids]
+                out = [keys, [len(i) for i in ids], [hashlib.sha256(i).hexdigest() for i in ids],
+                       [hashlib.sha256(d).hexdigest() for d in decoded]]
+                yield [*out, [i.astype(np.int32) for i in ids], [d.decode() for d in decoded]] if keep_ids else out
 
     source = pick(docs, doc_id=doc_id, text=text)
-    kind = source.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-    schema += ", ids array<int>, decoded string" if keep_ids else ""
-    names = [c.split()[0] for c in schema.split(", ")]
-    return source.mapInPandas(run, schema)
+    schema = f"doc_id {id_type(source)}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return map_columns(source, schema + ", ids array<int>, decoded string" * keep_ids, run)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, sharding, token_files
+from marketlens.llm import bpe, fingerprints, html_text, quality, sharding, token_files, toxicity
 from marketlens.llm.rows import table
 
 END_OF_DOCUMENT = 2
+QUALITY_THRESHOLD = 0.3
+TOXIC_THRESHOLD = 0.7
 
 
 def tokenizer_file(name: str) -> str:
@@ -36,3 +38,41 @@ def document_encodings(spark: SparkSession, base: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return bpe.encode_documents(table(spark, base, "documents"), tokenizer_file("word_bpe_49k.json"),
                                 keep_ids=False)
+
+
+def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Fingerprints of all documents and of edited copies, and how alike they are."""
+    return fingerprints.fingerprint_documents(table(spark, base, "documents"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of all pages."""
+    return html_text.extract_pages(table(spark, base, "pages"))
+
+
+def _fold(parts: int) -> Column:
+    """A document's part in splitting off held-out rows."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def _labels(spark: SparkSession, base: str, name: str, learn: Column) -> DataFrame:
+    return table(spark, base, "labels").where(learn).select("doc_id", F.col(name).alias("label"))
+
+
+def _judged(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality scores of all documents; a fifth of the labels is held out."""
+    docs, held_out = table(spark, base, "documents"), _fold(5) == 0
+    model = quality.train(docs, _labels(spark, base, "quality", ~held_out))
+    return _judged(quality.score_documents(docs, model), held_out, QUALITY_THRESHOLD)
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity scores of all documents; a third of the labels is held out."""
+    docs, held_out = table(spark, base, "documents"), _fold(3) == 1
+    model = toxicity.train(docs, _labels(spark, base, "toxic", ~held_out))
+    return _judged(toxicity.tag_documents(docs, model), held_out, TOXIC_THRESHOLD)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,3 +27,47 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def text_partitions(df: DataFrame, minimum: int = 1) -> int:
     """Shuffle partitions for moving whole texts: the session's setting."""
     return max(minimum, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+ARROW_TYPES = {
+    "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),
+    "boolean": pa.bool_(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32()),
+    "array<bigint>": pa.list_(pa.int64()), "array<string>": pa.list_(pa.string()),
+}
+
+
+def id_type(df: DataFrame, column: str = "doc_id") -> str:
+    """SQL type of an id column, to repeat in an output schema."""
+    return df.schema[column].dataType.simpleString()
+
+
+def map_columns(df: DataFrame, schema: str,
+                run: Callable[[Iterator[list[list]]], Iterator[Sequence]]) -> DataFrame:
+    """``mapInArrow`` on plain Python columns.
+
+    ``run`` gets an iterator of batches, each a list with the values of every
+    column of ``df`` (NULL is None), and yields the columns of ``schema``
+    (``"name type, name type"``) for as many rows as it likes.
+    """
+    fields = [field.split() for field in schema.split(", ")]
+    names, types = [n for n, _ in fields], [ARROW_TYPES[t] for _, t in fields]
+
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in run([c.to_pylist() for c in batch.columns] for batch in source):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+    return df.mapInArrow(batches, schema)
+
+
+def text_blocks(columns: Sequence[list], text: int, limit: int = 4 << 20) -> Iterator[list[list]]:
+    """Cut a batch into runs of rows with about ``limit`` characters of text, so
+    that arrays over a run's bytes stay small.  A longer text is a run of its own."""
+    begin = size = 0
+    for at, body in enumerate(columns[text]):
+        n = len(body or "")
+        if size and size + n > limit:
+            yield [c[begin:at] for c in columns]
+            begin, size = at, 0
+        size += n
+    if begin < len(columns[text]):
+        yield [c[begin:] for c in columns]
