@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, fingerprints, html_text, quality, sharding, token_files, toxicity
+from marketlens.llm import (
+    bpe, fingerprints, html_text, quality, sharding, shingle_join, suffix_dedup, token_files, toxicity,
+)
 from marketlens.llm.rows import table
 
 END_OF_DOCUMENT = 2
@@ -76,3 +78,13 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     docs, held_out = table(spark, base, "documents"), _fold(3) == 1
     model = toxicity.train(docs, _labels(spark, base, "toxic", ~held_out))
     return _judged(toxicity.tag_documents(docs, model), held_out, TOXIC_THRESHOLD)
+
+
+def document_links(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return shingle_join.link_documents(table(spark, base, "documents"), words=3, similarity=0.9)
+
+
+def document_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the strings of 50 bytes that earlier documents have."""
+    return suffix_dedup.remove_repeats(table(spark, base, "documents"), keep_text=False)
