@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
-    bpe, fingerprints, html_text, quality, sharding, shingle_join, suffix_dedup, token_files, toxicity,
+    bpe, decontaminate, fingerprints, html_text, quality, sharding, shingle_join, suffix_dedup, token_files,
+    toxicity,
 )
 from marketlens.llm.rows import table
 
@@ -88,3 +89,8 @@ def document_links(spark: SparkSession, base: str) -> DataFrame:
 def document_repeats(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without the strings of 50 bytes that earlier documents have."""
     return suffix_dedup.remove_repeats(table(spark, base, "documents"), keep_text=False)
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold passages of benchmark items."""
+    return decontaminate.find_leaks(table(spark, base, "documents"), table(spark, base, "benchmark"))
