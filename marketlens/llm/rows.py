@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.session import shared_dir
+
 
 def pick(df: DataFrame, **columns: str) -> DataFrame:
     """Keep only the named columns, under the operator's own names.
@@ -59,7 +61,7 @@ def map_columns(df: DataFrame, schema: str,
     return df.mapInArrow(batches, schema)
 
 
-def text_blocks(columns: Sequence[list], text: int, limit: int = 4 << 20) -> Iterator[list[list]]:
+def text_blocks(columns: Sequence[list], text: int, limit: int = 2 << 20) -> Iterator[list[list]]:
     """Cut a batch into runs of rows with about ``limit`` characters of text, so
     that arrays over a run's bytes stay small.  A longer text is a run of its own."""
     begin = size = 0
@@ -71,3 +73,25 @@ def text_blocks(columns: Sequence[list], text: int, limit: int = 4 << 20) -> Ite
         size += n
     if begin < len(columns[text]):
         yield [c[begin:] for c in columns]
+
+
+class Scratch:
+    """Intermediate tables of one job, stored in the shared checkpoint folder and
+    removed by :meth:`discard` once nothing reads them any more."""
+
+    def __init__(self) -> None:
+        self._made: list[tuple[SparkSession, str]] = []
+
+    def store(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Write ``df`` and read it back, which cuts its lineage."""
+        path = shared_dir(df.sparkSession, purpose)
+        df.write.parquet(path)
+        self._made.append((df.sparkSession, path))
+        return df.sparkSession.read.parquet(path)
+
+    def discard(self) -> None:
+        """Delete the folders that this object wrote."""
+        for spark, path in self._made:
+            target = spark._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+        self._made.clear()

@@ -170,8 +170,11 @@ class Segments:
     def keep(self, bits: np.ndarray) -> None:
         slot = (self.key >> np.uint64(64 - BITS)).astype(np.int64)
         seen = (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
+        self.take(np.flatnonzero(seen))
+
+    def take(self, chosen: np.ndarray) -> None:
         self.strings, self.key, self.text, self.start = (
-            a[seen] for a in (self.strings, self.key, self.text, self.start))
+            a[chosen] for a in (self.strings, self.key, self.text, self.start))
 
     def names(self) -> np.ndarray:
         return self.block.hashes(self.start, self.start + self.strings + LENGTH - 1).view(np.int64)
@@ -192,7 +195,8 @@ def repeated_keys(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for _, _, texts in text_blocks(batch, text=2):
                 s = Segments(texts)
-                pairs = np.unique(np.stack([(s.key >> np.uint64(64 - BITS)).astype(np.int64), s.text], 1), axis=0)[:, 0]
+                pairs = np.unique((s.key >> np.uint64(64 - BITS)) << np.uint64(32) | s.text.astype(np.uint64))
+                pairs = (pairs >> np.uint64(32)).astype(np.int64)
                 cuts = np.searchsorted(pairs, np.arange(1, PIECES) << low)
                 parts = np.split((pairs & ((1 << low) - 1)).astype(np.uint32), cuts)
                 yield [range(PIECES), [zlib.compress(np.diff(p, prepend=np.uint32(0)).tobytes(), 1) for p in parts]]
@@ -235,8 +239,14 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 s = Segments(texts)
                 s.keep(bits.value)
                 ids = np.array(keys, np.int64)[s.text]
-                if bodies:
-                    yield [s.key.view(np.int64), s.names(), ids, s.bodies()]
+                if bodies:  # once for each distinct segment, with its first and last document
+                    names = s.names()
+                    turn = np.lexsort((ids, names, s.key))
+                    new = np.diff(s.key[turn]).astype(bool) | np.diff(names[turn]).astype(bool)
+                    begin = np.flatnonzero(np.concatenate([[True], new])) if len(turn) else turn
+                    last = ids[turn[np.append(begin[1:], len(turn)) - 1]] if len(turn) else ids
+                    s.take(turn[begin])
+                    yield [s.key.view(np.int64), names[turn[begin]], ids[turn[begin]], last, s.bodies()]
                 else:
                     yield [s.key.view(np.int64), s.names(), ids, np.array(marks, np.int64)[s.text],
                            s.start - s.block.starts[s.text]]
@@ -249,8 +259,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         keys, names, first, last = (np.array(c, np.int64) for c in columns[:4])
         if not len(keys):
             return
-        turn = np.argsort(keys, kind="stable")
-        keys, names, first, last = keys[turn], names[turn], first[turn], last[turn]
+        # the same segment may come from several blocks of texts
+        turn = np.lexsort((names, keys))
+        same = np.flatnonzero(np.concatenate([[True], (np.diff(keys[turn]) != 0) | (np.diff(names[turn]) != 0)]))
+        first, last = np.minimum.reduceat(first[turn], same), np.maximum.reduceat(last[turn], same)
+        turn = turn[same]
+        keys, names = keys[turn], names[turn]
         begin = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         sizes = np.diff(begin, append=len(keys))
         kept = np.repeat(np.minimum.reduceat(first, begin) < np.maximum.reduceat(last, begin), sizes)
@@ -264,9 +278,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         column.append(value)
         yield out
 
-    distinct = (map_columns(known, "key bigint, name bigint, doc_id bigint, body binary", lambda b: cut(b, True))
-                .groupBy("key", "name", "body").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                .select("key", "name", "first", "last", "body").repartition(2 * text_partitions(docs), "key"))
+    distinct = map_columns(known, "key bigint, name bigint, first bigint, last bigint, body binary",
+                           lambda b: cut(b, True)).repartition(2 * text_partitions(docs), "key")
     claims = map_columns(distinct, "key bigint, name bigint, begin bigint, end bigint, owner bigint", claim)
     places = map_columns(known, "key bigint, name bigint, doc_id bigint, mark bigint, start bigint", lambda b: cut(b, False))
     spans = (places.join(claims, ["key", "name"]).where("doc_id > owner")
