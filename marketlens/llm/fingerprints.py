@@ -96,7 +96,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     parts = text_partitions(docs)
     cuts = docs.select(F.col("doc_id").cast("double").alias("doc_id")).approxQuantile(
         "doc_id", [i / parts for i in range(1, parts)], 0.2 / parts)
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    splits = [-float("inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
     keyed = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300)))
     keyed = (Bucketizer(splits=splits, inputCol="_id", outputCol="_bucket").transform(keyed)
              .select((-F.col("_bucket")).cast("int").alias("part"), F.lit(False).alias("follows"),

@@ -166,7 +166,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     """
     chosen = (labels.where("label IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    rows = _measured(docs.join(F.broadcast(chosen), "doc_id").select(
+    rows = _measured(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "text", F.col("label").cast("int").alias("label"))).orderBy(*FEATURES, "label").toPandas()
     return fit(rows[list(FEATURES)].to_numpy(float), rows["label"].to_numpy(float))
 

@@ -8,8 +8,8 @@ together:
 1. Each string of ``LENGTH`` bytes is filed under the smallest hash among its inner
    substrings of ``GRAM`` bytes.  Equal strings have equal keys, and neighbours
    mostly share one, so a text falls into short *segments*, one per key.
-2. A bit table over all documents shows which keys can't occur twice; their
-   segments stay where they are.
+2. A bit table over all documents, with two bits for each key, shows which keys
+   can't occur twice; their segments stay where they are.
 3. The other segments, each distinct one once, are dealt by key.  A task cuts them
    into shards and sorts all suffixes of a shard by Larsson-Sadakane refinement.
    Common prefixes in text order, as Kasai et al. found, then show which strings
@@ -32,9 +32,9 @@ from pyspark.sql import functions as F
 from marketlens.llm.hashing import TextBlock, sliding_min
 from marketlens.llm.rows import id_type, map_columns, pick, text_blocks, text_partitions
 
-LENGTH, GRAM = 50, 16
-BITS = 28  # log2 of the bit table's size
-PIECES = 256
+LENGTH, GRAM = 50, 28
+BITS = 29  # log2 of the bit table's size; a larger corpus moves less text with more
+PIECES = 512
 SHARD_BYTES = 4 << 20
 
 
@@ -167,9 +167,15 @@ class Segments:
         self.strings = np.diff(begin, append=len(at))
         self.key, self.text, self.start = key[begin], text[begin], at[begin]
 
+    def slots(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's two places in the bit table, one in either half."""
+        half = 1 << (BITS - 1)
+        return ((self.key >> np.uint64(65 - BITS)).astype(np.int64),
+                half + (self.key & np.uint64(half - 1)).astype(np.int64))
+
     def keep(self, bits: np.ndarray) -> None:
-        slot = (self.key >> np.uint64(64 - BITS)).astype(np.int64)
-        seen = (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
+        """Drop the segments whose keys ``bits`` rules out."""
+        seen = np.logical_and(*((bits[s >> 3] >> (s & 7).astype(np.uint8)) & 1 > 0 for s in self.slots()))
         self.take(np.flatnonzero(seen))
 
     def take(self, chosen: np.ndarray) -> None:
@@ -195,8 +201,7 @@ def repeated_keys(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for _, _, texts in text_blocks(batch, text=2):
                 s = Segments(texts)
-                pairs = np.unique((s.key >> np.uint64(64 - BITS)) << np.uint64(32) | s.text.astype(np.uint64))
-                pairs = (pairs >> np.uint64(32)).astype(np.int64)
+                pairs = np.unique(np.concatenate([slot << 32 | s.text for slot in s.slots()])) >> 32
                 cuts = np.searchsorted(pairs, np.arange(1, PIECES) << low)
                 parts = np.split((pairs & ((1 << low) - 1)).astype(np.uint32), cuts)
                 yield [range(PIECES), [zlib.compress(np.diff(p, prepend=np.uint32(0)).tobytes(), 1) for p in parts]]

@@ -151,7 +151,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     """
     chosen = (labels.where("label IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id")
               .agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    rows = (docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
             .orderBy("doc_id").toPandas())
     return fit(list(rows["text"]), rows["label"].to_numpy(float))
 
