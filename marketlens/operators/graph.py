@@ -17,7 +17,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``u, v`` (undirected, same
@@ -28,7 +28,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     minimum.  Returns ``node, component``.
     """
     e = materialize(edges.where(F.col("u") != F.col("v")).select("u", "v").distinct(), "components")
-    for _ in range(max_rounds):
+    while True:
         # large star: every neighbour larger than u points to min(N(u) + u)
         both = _both_ways(e)
         m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
@@ -54,7 +54,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 
 def incidence_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                       max_iter: int = 400, steps_per_stage: int = 3) -> DataFrame:
+                       steps_per_stage: int = 3) -> DataFrame:
     """PageRank on the co-occurrence graph of ``incidence`` (``group, item``
     rows): two items are linked with weight = number of groups holding both.
 
@@ -67,20 +67,23 @@ def incidence_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float =
     evenly and all have the same score, so the dangling mass follows a scalar
     recurrence computed on the driver; each iteration then uses the previous
     scores exactly once, and ``steps_per_stage`` iterations are chained into
-    one plan before the scores are written out (cutting lineage).  Iterates
-    until the L1 change is below ``tol``.  Returns ``item, score``.
+    one plan before the scores are written out (cutting lineage).  Groups of a
+    single item pass on no score and take no part.  Iterates until the L1 change
+    is below ``tol``, which the damping guarantees.  Returns ``item, score``.
     """
     inc = materialize(incidence.select("group", "item").distinct(), "pagerank-incidence")
     sizes = inc.groupBy("group").agg(F.count(F.lit(1)).alias("k"))
-    deg = (inc.join(sizes, "group").groupBy("item")
+    sized = inc.join(sizes, "group")
+    deg = (sized.groupBy("item")
            .agg(F.sum(F.col("k") - 1).alias("wdeg")))
     deg = materialize(deg, "pagerank-degree")
     n = deg.count()
-    n_dangling = deg.where(F.col("wdeg") == 0).count()
-    x = deg.select("item", "wdeg", F.lit(1.0 / n).alias("x"), F.lit(0.0).alias("x_prev"))
-    mass = n_dangling / n
-    done = 0
-    while done < max_iter:
+    alone = deg.where(F.col("wdeg") == 0)
+    n_dangling = alone.count()
+    inc = materialize(sized.where(F.col("k") > 1).select("group", "item"), "pagerank-linked")
+    x = deg.where(F.col("wdeg") > 0).select("item", "wdeg", F.lit(1.0 / max(1, n)).alias("x"), F.lit(0.0).alias("x_prev"))
+    mass = n_dangling / max(1, n)
+    while n > n_dangling:
         for _ in range(steps_per_stage):
             c = F.when(F.col("wdeg") > 0, F.col("x") / F.col("wdeg")).otherwise(F.lit(0.0))
             rows = inc.join(x.select("item", "wdeg", "x"), "item").withColumn("c", c)
@@ -92,53 +95,26 @@ def incidence_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float =
                          (F.lit((1 - damping) / n) + F.lit(damping) *
                           (F.col("recv") + F.lit(mass / n))).alias("x")))
             mass = n_dangling * ((1 - damping) / n + damping * mass / n)
-            done += 1
         x = materialize(x, "pagerank")
         change = x.agg(F.sum(F.abs(F.col("x") - F.col("x_prev")))).first()[0]
         if change < tol:
             break
-    return x.select("item", F.col("x").alias("score"))
+    # an item without links has what the jumps give it
+    rest = alone.select("item", F.lit(1.0 / max(1, n) if n == n_dangling else mass / max(1, n_dangling)).alias("score"))
+    return x.select("item", F.col("x").alias("score")).unionByName(rest)
 
 
-def cooccurrence_degree(incidence: DataFrame, pair_limit: int = 100) -> DataFrame:
+def cooccurrence_degree(incidence: DataFrame) -> DataFrame:
     """``item, degree``: the number of distinct other items sharing at least
     one group with the item (``incidence`` has ``group, item`` rows).
 
-    Groups of at most ``pair_limit`` items emit their item pairs (at most
-    ``pair_limit`` per member).  Larger groups never do: every item gets its
-    *signature*, the sorted list of large groups holding it, and items with
-    the same signature have the same large-group neighbours.  Those are
-    counted per distinct signature by joining signatures on the large groups
-    they share, so a group of a million items costs linear work when its
-    items share signatures.  A pair from small groups counts only when the two
-    items share no large group, so no neighbour is counted twice.  Exact.
+    Every pair of linked items is made once and counted at both ends.  The pairs
+    are the edges that a degree counts, so a group of ``k`` items costs ``k**2 / 2``.
     """
-    inc = materialize(incidence.select("group", "item").distinct(), "degree-incidence")
-    sizes = inc.groupBy("group").agg(F.count(F.lit(1)).alias("k"))
-    sized = inc.join(sizes, "group")
-    small = sized.where(F.col("k") <= pair_limit).select("group", "item")
-    large = sized.where(F.col("k") > pair_limit).select("group", "item")
-    sig = large.groupBy("item").agg(F.array_sort(F.collect_set("group")).alias("sig"))
-    # neighbours through large groups, per distinct signature
-    sig_count = sig.groupBy("sig").agg(F.count(F.lit(1)).alias("n"))
-    sig_groups = sig_count.select("sig", "n", F.explode("sig").alias("group"))
-    reach = (sig_groups.alias("a").join(sig_groups.alias("b"), "group")
-             .select(F.col("a.sig").alias("sig"), F.col("b.sig").alias("other"), F.col("b.n").alias("n"))
-             .distinct()
-             .groupBy("sig").agg((F.sum("n") - 1).alias("large_degree")))
-    large_degree = sig.join(reach, "sig").select("item", "sig", "large_degree")
-    # neighbours through small groups that share no large group with the item
-    pairs = (small.alias("a").join(small.alias("b"), "group")
-             .where(F.col("a.item") != F.col("b.item"))
-             .select(F.col("a.item").alias("item"), F.col("b.item").alias("other")).distinct())
-    sa = sig.select(F.col("item"), F.col("sig").alias("sig_a"))
-    sb = sig.select(F.col("item").alias("other"), F.col("sig").alias("sig_b"))
-    extra = (pairs.join(sa, "item", "left").join(sb, "other", "left")
-             .where(F.col("sig_a").isNull() | F.col("sig_b").isNull() |
-                    ~F.arrays_overlap("sig_a", "sig_b"))
-             .groupBy("item").agg(F.count(F.lit(1)).alias("small_degree")))
-    items = inc.select("item").distinct()
-    return (items.join(large_degree.select("item", "large_degree"), "item", "left")
-            .join(extra, "item", "left")
-            .select("item", (F.coalesce("large_degree", F.lit(0)) +
-                             F.coalesce("small_degree", F.lit(0))).cast("bigint").alias("degree")))
+    inc = incidence.select("group", "item").distinct()
+    pairs = (inc.alias("a").join(inc.alias("b"), "group").where(F.col("a.item") < F.col("b.item"))
+             .select(F.col("a.item").alias("u"), F.col("b.item").alias("v")).distinct())
+    degree = (pairs.select(F.explode(F.array("u", "v")).alias("item")).groupBy("item")
+              .agg(F.count(F.lit(1)).alias("degree")))
+    return (inc.select("item").distinct().join(degree, "item", "left")
+            .select("item", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree")))

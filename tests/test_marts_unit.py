@@ -15,23 +15,22 @@ D = dt.datetime
 
 def test_state_customer_counts_rows_nulls_and_order(spark):
     c = spark.createDataFrame(
-        [("c1", "CA"), ("c2", "CA"), ("c3", "NY"), (None, "NY"), ("c4", None), ("c1", "CA")],
+        [("ana", "PR"), ("ana", "PR"), ("bia", "PR"), (None, "SC"), ("caio", "SC"), ("davi", None)],
         "customer_id string, customer_state string")
     rows = [tuple(r) for r in marts.state_customer_counts_of(c).collect()]
-    assert rows == [(None, 1), ("CA", 3), ("NY", 1)]
+    assert rows == [(None, 1), ("PR", 3), ("SC", 1)]
 
 
 def test_top_payment_type_ties_go_to_greatest_name(spark):
-    c = spark.createDataFrame([("c1", "CA"), ("c2", "CA"), ("c3", "NY")],
-                              "customer_id string, customer_state string")
-    o = spark.createDataFrame([("o1", "c1"), ("o2", "c2"), ("o3", "c3")],
-                              "order_id string, customer_id string")
-    p = spark.createDataFrame([("o1", "credit_card"), ("o2", "debit_card"), ("o3", "credit_card")],
-                              "order_id string, payment_type string")
+    buyers = spark.createDataFrame([("ana", "PR"), ("bia", "PR"), ("caio", "PR"), ("davi", "SC")],
+                                   "customer_id string, customer_state string")
+    orders = spark.createDataFrame([(10, "ana"), (11, "bia"), (12, "caio"), (13, "davi"), (14, "ana")],
+                                   "order_id int, customer_id string")
+    paid = spark.createDataFrame([(10, "voucher"), (11, "bank_slip"), (12, "voucher"), (14, "bank_slip"), (13, "pix")],
+                                 "order_id int, payment_type string")
     for parts in (1, 3, 7):
-        res = marts.state_top_payment_type_of(c.repartition(parts), o.repartition(parts),
-                                              p.repartition(parts))
-        assert [tuple(r) for r in res.collect()] == [("CA", "debit_card"), ("NY", "credit_card")]
+        found = marts.state_top_payment_type_of(*(df.repartition(parts) for df in (buyers, orders, paid)))
+        assert [tuple(r) for r in found.collect()] == [("PR", "voucher"), ("SC", "pix")]
 
 
 def test_top_payment_type_counts_rows_and_null_type(spark):
@@ -65,13 +64,13 @@ def test_category_review_score_counts_line_review_pairs(spark):
     assert rows == [("cat1", 6), ("cat2", 0)]
 
 
-def test_one_scored_line_per_category(spark):
-    lines = spark.createDataFrame([("o1", "p1"), ("o2", "p2")], "order_id string, product_id string")
-    products = spark.createDataFrame([("p1", "cat1"), ("p2", "cat2")],
+def test_unscored_reviews_leave_their_category_at_zero(spark):
+    lines = spark.createDataFrame([(20, "mug"), (21, "rug"), (21, "mug"), (22, "rug")], "order_id int, product_id string")
+    products = spark.createDataFrame([("mug", "kitchen"), ("rug", "floor"), ("fan", "air")],
                                      "product_id string, product_category_name string")
-    reviews = spark.createDataFrame([("o1", 5), ("o2", 3)], "order_id string, review_score long")
-    rows = {tuple(r) for r in marts.category_review_counts_of(lines, products, reviews).collect()}
-    assert rows == {("cat1", 1), ("cat2", 1)}
+    reviews = spark.createDataFrame([(20, 1), (20, 4), (22, None)], "order_id int, review_score int")
+    found = {tuple(r) for r in marts.category_review_counts_of(lines, products, reviews).collect()}
+    assert found == {("kitchen", 2), ("floor", 0)}
 
 
 ORDERS = ("order_id string, customer_id string, order_status string, "
@@ -104,31 +103,25 @@ def test_sales_grain_multiplies_lines_by_payments(spark):
 
 
 def test_sales_steps_compose_like_the_table(spark):
-    o = _orders(spark, [("o1", "c1", "delivered", D(2023, 1, 1, 12), D(2023, 1, 5), D(2023, 1, 9))]) \
-        .withColumns({"order_approved_at": F.lit(None).cast("timestamp_ntz"),
-                      "order_delivered_carrier_date": F.lit(None).cast("timestamp_ntz")})
-    li = spark.createDataFrame([("o1", 1, "p1", "s1", D(2023, 1, 2), 10.0, 1.0)],
-                               "order_id string, order_item_id int, product_id string, seller_id string, "
-                               "shipping_limit_date timestamp_ntz, price double, freight_value double")
-    prod = spark.createDataFrame([("p1", "cat1", 2)],
-                                 "product_id string, product_category_name string, product_photos_qty int")
-    step2 = marts.sales_product_category(marts.sales_order_lines(o, li), prod)
-    r = step2.collect()[0]
-    assert (r.sales_id, r.product_category, r.unit_sold) == ("o1", "cat1", 2)
-    assert "product_id" not in step2.columns
-    step3 = marts.sales_purchase_date(step2)
-    assert step3.collect()[0].date == dt.date(2023, 1, 1)
-    assert "order_purchase_timestamp" not in step3.columns
-    pay = spark.createDataFrame([("o1", 1, "card", 1, 100.0)],
-                                "order_id string, payment_sequential int, payment_type string, "
-                                "payment_installments int, payment_value double")
-    cust = spark.createDataFrame([("c1", "u1", "01234", "city1", "state1")],
-                                 "customer_id string, customer_unique_id string, "
-                                 "customer_zip_code_prefix string, customer_city string, "
-                                 "customer_state string")
-    step4 = marts.sales_revenue_customer(step3, pay, cust).collect()[0]
-    assert (step4.customer_id, step4.sales_id, step4.revenue, step4.city, step4.state) == \
-        ("c1", "o1", 100.0, "city1", "state1")
+    orders = _orders(spark, [("x7", "bia", "delivered", D(2022, 5, 31, 23, 5), D(2022, 6, 4), D(2022, 6, 20)),
+                             ("x8", "eva", "canceled", D(2022, 6, 1), None, D(2022, 6, 21))])
+    lines = spark.createDataFrame([("x7", "mug", "shop", 12.5), ("x7", "rug", "mill", 80.0)],
+                                  "order_id string, product_id string, seller_id string, price double")
+    products = spark.createDataFrame([("mug", "kitchen", 3)],
+                                     "product_id string, product_category_name string, product_photos_qty int")
+    payments = spark.createDataFrame([("x7", 90.0), ("x7", 2.5)], "order_id string, payment_value double")
+    buyers = spark.createDataFrame([("bia", "Lapa", "PR")],
+                                   "customer_id string, customer_city string, customer_state string")
+    described = marts.sales_product_category(marts.sales_order_lines(orders, lines), products)
+    assert {(r.sales_id, r.product_category, r.unit_sold) for r in described.collect()} == {
+        ("x7", "kitchen", 3), ("x7", None, None), ("x8", None, None)}
+    dated = marts.sales_purchase_date(described)
+    assert {r.date for r in dated.collect()} == {dt.date(2022, 5, 31), dt.date(2022, 6, 1)}
+    stepwise = marts.sales_revenue_customer(dated, payments, buyers)
+    whole = marts.sales_table(orders, lines, products, payments, buyers)
+    assert stepwise.columns == whole.columns
+    assert sorted(map(str, stepwise.collect())) == sorted(map(str, whole.collect()))
+    assert whole.count() == 5
 
 
 @pytest.mark.parametrize("tz", ["UTC", "America/Sao_Paulo", "Asia/Tokyo"])
@@ -151,16 +144,16 @@ def test_delivery_days_are_calendar_days_in_any_time_zone(spark, tz):
 
 
 def test_delivery_steps_on_text_dates(spark):
-    df = spark.createDataFrame(
-        [("o1", "c1", "2023-01-01", "2023-01-05", "2023-01-03", "p1", "s1")],
-        "order_id string, customer_id string, order_purchase_date string, delivered_date string, "
-        "expected_delivery_date string, product_id string, seller_id string")
-    dated = marts.delivery_dates(df)
-    assert all(dated.schema[c].dataType.simpleString() == "date" for c in marts.DELIVERY_DATES)
+    early = ("x7", "bia", "mug", "shop", "2022-02-27", "2022-03-02", "2022-03-15")
+    open_ = ("x8", "eva", "rug", "mill", "2022-02-28", None, "2022-03-15")
+    rows = spark.createDataFrame([early, open_], ", ".join(
+        f"{c} string" for c in (*marts.DELIVERY_IDS, *marts.DELIVERY_DATES)))
+    dated = marts.delivery_dates(rows)
+    assert {dated.schema[c].dataType.simpleString() for c in marts.DELIVERY_DATES} == {"date"}
     out = marts.delivery_finalize(marts.delivery_metrics(dated))
     assert out.columns == marts.DELIVERY_OUTPUT
-    r = out.collect()[0]
-    assert (r.delivery_time_days, r.delivery_delay_days) == (4, 2)
+    assert {(r.order_id, r.delivery_time_days, r.delivery_delay_days) for r in out.collect()} == {
+        ("x7", 3, -13), ("x8", None, None)}
 
 
 def test_calendar_date_accepts_both_text_shapes_and_rejects_junk(spark):

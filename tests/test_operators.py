@@ -76,8 +76,30 @@ def test_write_overwrite_through_a_data_source(spark):
         write_overwrite(bad, "parquet", path=path)
 
 
-@pytest.mark.parametrize("limit", [1, 2, 3, 100])
-def test_cooccurrence_degree_matches_pairs_for_any_pair_limit(spark, limit):
+def test_long_chain_is_one_component(spark):
+    chain = spark.range(1, 700).selectExpr("id u", "id - 1 v")
+    nodes = spark.range(702).selectExpr("id node")
+    got = {r.node: r.component for r in connected_components(nodes, chain).collect()}
+    assert got == {**dict.fromkeys(range(700), 0), 700: 700, 701: 701}
+
+
+def test_pagerank_with_unlinked_items_matches_power_iteration(spark):
+    from marketlens.operators.graph import incidence_pagerank
+    groups = [("a", "b", "c"), ("c", "d"), ("e",), ("a", "c"), ("f",)]
+    items = "abcdef"
+    weight = {(x, y): sum(x in g and y in g for g in groups) for x in items for y in items if x != y}
+    out = {x: sum(weight[x, y] for y in items if y != x) for x in items}
+    score = dict.fromkeys(items, 1 / 6)
+    for _ in range(300):
+        idle = sum(score[x] for x in items if not out[x])
+        score = {x: 0.15 / 6 + 0.85 * (idle / 6 + sum(score[y] * weight[y, x] / out[y] for y in items if y != x and out[y]))
+                 for x in items}
+    rows = [(k, i) for k, g in enumerate(groups) for i in g]
+    got = {r.item: r.score for r in incidence_pagerank(spark.createDataFrame(rows, "group int, item string")).collect()}
+    assert got == pytest.approx(score, abs=1e-8)
+
+
+def test_cooccurrence_degree_matches_pairs_with_a_very_large_order(spark):
     from marketlens.operators.graph import cooccurrence_degree
     rng = random.Random(5)
     rows = set()
@@ -85,6 +107,7 @@ def test_cooccurrence_degree_matches_pairs_for_any_pair_limit(spark, limit):
         size = rng.choice([1, 2, 3, 5, 8])
         for item in rng.sample(range(30), size):
             rows.add((f"g{g}", f"i{item:02d}"))
+    rows |= {("large", f"i{item:02d}") for item in range(20, 420)}
     groups = {}
     for g, i in rows:
         groups.setdefault(g, set()).add(i)
@@ -93,7 +116,7 @@ def test_cooccurrence_degree_matches_pairs_for_any_pair_limit(spark, limit):
         for i in members:
             nbrs.setdefault(i, set()).update(members - {i})
     inc = spark.createDataFrame(sorted(rows), "group string, item string")
-    got = {r.item: r.degree for r in cooccurrence_degree(inc, pair_limit=limit).collect()}
+    got = {r.item: r.degree for r in cooccurrence_degree(inc).collect()}
     assert got == {i: len(n) for i, n in nbrs.items()}
 
 
