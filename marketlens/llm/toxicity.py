@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.hashing import NOT_LETTER, TextBlock
 from marketlens.llm.rows import id_type, map_columns, pick, text_blocks
 
-MAX_LABELLED = 6_000
+MAX_LABELLED = 2_500
 STEMS = (4, 5, 6)  # bytes of the word beginnings that are features
 SLOTS = 1 << 20
 CHANCE = 0.3  # expected number of false cues
