@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.hashing import TextBlock, sliding_min
 from marketlens.llm.rows import id_type, map_columns, pick, text_blocks, text_partitions
 
-LENGTH, GRAM = 50, 28
+LENGTH, GRAM = 50, 20
 BITS = 29  # log2 of the bit table's size; a larger corpus moves less text with more
 PIECES = 512
 SHARD_BYTES = 4 << 20
