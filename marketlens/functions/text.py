@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 
 def _accent_table() -> tuple[str, str]:
-    """Precomposed letters of the Latin-1 Supplement and Latin Extended-A/B
-    blocks whose canonical decomposition is one ASCII letter plus marks."""
+    """Precomposed letters of the Latin blocks (Latin-1 Supplement, Extended-A/B and
+    Extended Additional) whose canonical decomposition is one ASCII letter plus marks."""
     src, dst = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(code)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():
@@ -57,8 +57,8 @@ def strip_accents(c) -> Column:
 
 
 def squeeze_spaces(c) -> Column:
-    """Trim white space and collapse inner runs of it to one space."""
-    return F.regexp_replace(F.regexp_replace(_col(c), r"\s+", " "), r"^ | $", "")
+    """Trim white space, no-break spaces included, and collapse inner runs of it to one space."""
+    return F.regexp_replace(F.regexp_replace(_col(c), r"(?U)\s+", " "), r"^ | $", "")
 
 
 def fold_name(c) -> Column:

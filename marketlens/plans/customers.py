@@ -41,7 +41,7 @@ def _quintile(rank_col: str, persons) -> F.Column:
 def customer_rfm(spark, base: str) -> DataFrame:
     """Recency, frequency and monetary value per person with 1-5 quintile
     scores (5 best; equal values share a score).  Canceled and unavailable
-    orders are left out.
+    orders are left out; recency counts from the day after the last order of all.
 
     The scores need each person's rank among all persons.  Ranks come from
     :func:`value_ranks`, which counts persons per distinct value and sums
@@ -55,7 +55,7 @@ def customer_rfm(spark, base: str) -> DataFrame:
                        F.sum("value").cast("decimal(33,2)").alias("monetary")))
     # one row per person, read several times below: cut the lineage once
     per_person = per_person.checkpoint(eager=True)
-    ref = per_person.agg(F.date_add(F.max("last"), 1)).scalar()
+    ref = t.market_orders.agg(F.date_add(F.to_date(F.max("order_purchase_timestamp")), 1)).scalar()
     rfm = per_person.select("customer_unique_id", F.datediff(ref, F.col("last")).alias("recency_days"),
                             "frequency", "monetary")
     rfm = (rfm.join(value_ranks(rfm, "recency_days", ascending=True, out="r_rank"), "recency_days")
@@ -87,15 +87,16 @@ def cohort_retention(spark, base: str) -> DataFrame:
 
 def first_last_purchase(spark, base: str) -> DataFrame:
     """Per person: first and last purchase, orders, lifetime value and the
-    number of distinct states over the person's buyer records."""
+    number of distinct states over all buyer records of the person."""
     t = Tables(spark, base)
     po = common.person_orders(t)
+    states = t.buyers.groupBy("customer_unique_id").agg(F.count_distinct("customer_state").alias("states"))
     return (po.groupBy("customer_unique_id")
             .agg(F.min("order_purchase_timestamp").alias("first_purchase"),
                  F.max("order_purchase_timestamp").alias("last_purchase"),
                  F.count(F.lit(1)).alias("orders"),
-                 F.sum("value").cast("decimal(33,2)").alias("lifetime_value"),
-                 F.count_distinct("customer_state").alias("states")))
+                 F.sum("value").cast("decimal(33,2)").alias("lifetime_value"))
+            .join(states, "customer_unique_id"))
 
 
 def repeat_purchase_gap(spark, base: str) -> DataFrame:
@@ -136,7 +137,7 @@ FROM persons GROUP BY 1
 """
 
 CUSTOMER_RFM_SQL = _PERSON_ORDERS + """
-, ref AS (SELECT max(CAST(order_purchase_timestamp AS DATE)) + 1 AS d FROM po),
+, ref AS (SELECT max(CAST(order_purchase_timestamp AS DATE)) + 1 AS d FROM o),
   rfm AS (SELECT customer_unique_id, CAST((SELECT d FROM ref) - max(CAST(order_purchase_timestamp AS DATE)) AS INT) AS recency_days,
                  count(*) AS frequency, CAST(sum(value) AS DECIMAL(33,2)) AS monetary FROM po GROUP BY 1),
   ranked AS (SELECT *, rank() OVER (ORDER BY recency_days) AS rr, rank() OVER (ORDER BY frequency DESC) AS fr,
@@ -158,8 +159,9 @@ FROM pm JOIN f USING (customer_unique_id) JOIN sizes USING (cohort) GROUP BY 1,
 
 FIRST_LAST_PURCHASE_SQL = _PERSON_ORDERS + """
 SELECT customer_unique_id, min(order_purchase_timestamp) AS first_purchase, max(order_purchase_timestamp) AS last_purchase,
-       count(*) AS orders, CAST(sum(value) AS DECIMAL(33,2)) AS lifetime_value, count(DISTINCT customer_state) AS states
-FROM po_all GROUP BY 1
+       count(*) AS orders, CAST(sum(value) AS DECIMAL(33,2)) AS lifetime_value,
+       (SELECT count(DISTINCT b.customer_state) FROM b WHERE b.customer_unique_id = po_all.customer_unique_id) AS states
+FROM po_all GROUP BY customer_unique_id
 """
 
 REPEAT_PURCHASE_GAP_SQL = _PERSON_ORDERS + """

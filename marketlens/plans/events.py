@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import epoch_micros
-from marketlens.operators.asof import asof_join
 from marketlens.operators.sequence import previous_in_key
 from marketlens.plans import common
 from marketlens.session import warehouse_dir
@@ -22,11 +21,11 @@ from marketlens.sources.tables import Tables
 
 
 def latest_status(events: DataFrame) -> DataFrame:
-    """``order_id, order_status, event_time`` of each order's latest event."""
+    """``order_id, order_status, event_time, event_id`` of each order's latest event."""
     return (events.groupBy("order_id")
-            .agg(F.max_by(F.struct("order_status", "event_time"),
+            .agg(F.max_by(F.struct("order_status", "event_time", "event_id"),
                           F.struct("event_time", "event_id")).alias("_l"))
-            .select("order_id", "_l.order_status", "_l.event_time"))
+            .select("order_id", "_l.*"))
 
 
 CURRENT_ORDERS = "orders_current"
@@ -37,28 +36,32 @@ def init_current_orders(spark, base: str, root: str) -> None:
     t = Tables(spark, base)
     target = common.orders(t).select(
         "order_id", "order_status", "order_purchase_timestamp",
-        F.lit(None).cast("timestamp_ntz").alias("status_updated_at"))
+        F.lit(None).cast("timestamp_ntz").alias("status_updated_at"),
+        F.lit(None).cast("bigint").alias("status_event_id"))
     publish(target, root, CURRENT_ORDERS)
 
 
 def merge_order_status(spark, root: str, events: DataFrame, table: str = CURRENT_ORDERS) -> None:
     """Upsert each order's latest event status into the stored table.
 
-    Orders known to the table take the event's status when the event is at
-    least as recent as the stored status; orders only in the events are
-    inserted.  Merging the same events again yields the same table.  The new
+    Orders known to the table take the event's status when the event is later
+    than the stored one (by time, then id); orders only in the events are
+    inserted.  Neither the order of merges nor a repeat changes the table.  The new
     contents are published as a new version (an atomic replace)."""
     current = read_published(spark, root, table)
     latest = latest_status(events).select(
-        "order_id", F.col("order_status").alias("_ev_status"), F.col("event_time").alias("_ev_time"))
+        "order_id", F.col("order_status").alias("_ev_status"), F.col("event_time").alias("_ev_time"),
+        F.col("event_id").alias("_ev_id"))
     take = F.col("_ev_time").isNotNull() & (
-        F.col("status_updated_at").isNull() | (F.col("_ev_time") >= F.col("status_updated_at")))
+        F.col("status_updated_at").isNull() |
+        (F.struct("_ev_time", "_ev_id") > F.struct("status_updated_at", "status_event_id")))
     merged = current.join(latest, "order_id", "full").select(
         "order_id",
         F.when(take, F.col("_ev_status")).otherwise(F.col("order_status")).alias("order_status"),
         "order_purchase_timestamp",
-        F.when(take, F.col("_ev_time")).otherwise(F.col("status_updated_at")).alias("status_updated_at"))
-    publish(merged.checkpoint(eager=True), root, table)
+        F.when(take, F.col("_ev_time")).otherwise(F.col("status_updated_at")).alias("status_updated_at"),
+        F.when(take, F.col("_ev_id")).otherwise(F.col("status_event_id")).alias("status_event_id"))
+    publish(merged, root, table)
 
 
 def order_status_merge(spark, base: str, root: str | None = None) -> DataFrame:
@@ -66,7 +69,7 @@ def order_status_merge(spark, base: str, root: str | None = None) -> DataFrame:
     root = root or warehouse_dir(spark)
     init_current_orders(spark, base, root)
     merge_order_status(spark, root, common.events(Tables(spark, base)))
-    return read_published(spark, root, CURRENT_ORDERS)
+    return read_published(spark, root, CURRENT_ORDERS).drop("status_event_id")
 
 
 def status_history(events: DataFrame) -> DataFrame:
@@ -108,17 +111,15 @@ def order_status_history_scd2(spark, base: str, root: str | None = None) -> Data
 
 
 def order_status_as_of(spark, base: str) -> DataFrame:
-    """Each order's status at its promised delivery date (orders with events)."""
+    """Each order's status at its promised delivery date (orders with events).
+    An order has one promise, so its events are joined to it once and the latest
+    one up to the promise is an aggregate."""
     t = Tables(spark, base)
-    ev = common.events(t)
-    o = (common.orders(t).select("order_id", "order_estimated_delivery_date")
-         .join(ev.select("order_id").distinct(), "order_id", "left_semi"))
-    joined = asof_join(o, ev, ["order_id"], "order_estimated_delivery_date", "event_time",
-                       ["order_status"], tie_cols=["event_id"])
-    return joined.select("order_id", "order_estimated_delivery_date",
-                         F.col("order_status").alias("status_at_promise"),
-                         F.coalesce(F.col("order_status") == "delivered", F.lit(False))
-                         .alias("delivered_by_promise"))
+    o = common.orders(t).select("order_id", "order_estimated_delivery_date")
+    in_time = F.when(F.col("event_time") <= F.col("order_estimated_delivery_date"), F.struct("event_time", "event_id"))
+    return (common.events(t).join(o, "order_id").groupBy("order_id", "order_estimated_delivery_date")
+            .agg(F.max_by("order_status", in_time).alias("status_at_promise"))
+            .withColumn("delivered_by_promise", F.coalesce(F.col("status_at_promise") == "delivered", F.lit(False))))
 
 
 # Reference SQL (DuckDB dialect) for the tests.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlens.plans import marts
 from marketlens.session import warehouse_dir
-from marketlens.sources.publish import last_meta, publish, read_published, write_overwrite
+from marketlens.sources.publish import last_meta, publish, read_published, write_overwrite, write_version
 from marketlens.sources.tables import load_tables
 
 SALES_INPUTS = ("market_orders", "order_lines", "catalog_products", "order_payments", "buyers")
@@ -72,11 +72,12 @@ def run_delivery_job(spark: SparkSession, base: str, root: str | None = None,
 
 def run_business_job(spark: SparkSession, base: str, root: str | None = None,
                      on_published: Published | None = None) -> None:
-    """Build the three business tables, then replace each under ``root``.
-    Tables are replaced one after the other; each replacement is atomic."""
-    built = build_business(spark, base)
-    for name, df in built.items():
-        publish(df, _root(spark, root), name)
+    """Build and write the three business tables, then replace each under
+    ``root``, so an error in any of them leaves all three as they were."""
+    written = {name: write_version(df, _root(spark, root), name)
+               for name, df in build_business(spark, base).items()}
+    for name, commit in written.items():
+        commit()
         if on_published:
             on_published(name)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.calendar import calendar_days, hours_between, month_start, seconds_between
+from marketlens.functions.calendar import calendar_days, epoch_micros, hours_between, month_start, seconds_between
 from marketlens.functions.geo import haversine_km
 from marketlens.functions.text import tidy_state
 from marketlens.operators.geo import zip_locations
@@ -131,7 +131,7 @@ def freight_share_by_state(spark, base: str) -> DataFrame:
 def _lines_with_parties(t: Tables) -> DataFrame:
     """Distinct lines joined to their order, the order's buyer and the seller
     (inner joins: lines missing any of them drop out)."""
-    o = common.orders(t).select("order_id", "customer_id", "order_purchase_timestamp",
+    o = common.orders(t).select("order_id", "order_status", "customer_id", "order_purchase_timestamp",
                                 "order_delivered_customer_date")
     b = common.buyers(t).select("customer_id", "customer_zip_code_prefix", "customer_state")
     m = t.merchants.select("seller_id", "seller_zip_code_prefix", "seller_state")
@@ -143,7 +143,7 @@ def _lines_with_parties(t: Tables) -> DataFrame:
 
 def same_state_share(spark, base: str) -> DataFrame:
     """Per buyer state: share of items shipped from the same state, and the
-    delivery time of same-state and other items."""
+    delivery time of delivered same-state and other items."""
     t = Tables(spark, base)
     rows = (_lines_with_parties(t)
             .withColumn("state", tidy_state("customer_state"))
@@ -152,8 +152,8 @@ def same_state_share(spark, base: str) -> DataFrame:
     return (rows.groupBy("state")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count(F.when(F.col("same"), 1)).alias("same_state"),
-                 F.avg(F.when(F.col("same"), F.col("delivery_days"))).alias("avg_days_same"),
-                 F.avg(F.when(~F.col("same"), F.col("delivery_days"))).alias("avg_days_other"))
+                 F.avg(F.when(F.col("same") & common.is_delivered(), F.col("delivery_days"))).alias("avg_days_same"),
+                 F.avg(F.when(~F.col("same") & common.is_delivered(), F.col("delivery_days"))).alias("avg_days_other"))
             .select("state", "lines", "same_state",
                     (F.col("same_state") / F.col("lines")).alias("same_share"),
                     "avg_days_same", "avg_days_other"))
@@ -182,6 +182,24 @@ def orders_without_payment(spark, base: str) -> DataFrame:
             .select("order_id", "order_status", "order_purchase_timestamp"))
 
 
+LEAD_TIMES = {"approval": ("order_purchase_timestamp", "order_approved_at"),
+              "handoff": ("order_approved_at", "order_delivered_carrier_date"),
+              "last_mile": ("order_delivered_carrier_date", "order_delivered_customer_date"),
+              "total": ("order_purchase_timestamp", "order_delivered_customer_date")}
+
+
+def order_lead_time_breakdown(spark, base: str) -> DataFrame:
+    """Days that each delivered order spent on approval, hand-off to the carrier and
+    the last mile, and their shares of the whole time.  A part is NULL when one of
+    its times is missing; shares are NULL when the whole time is 0."""
+    o = common.orders(Tables(spark, base), common.is_delivered())
+    days = o.select("order_id", *[((epoch_micros(end) - epoch_micros(start)) / 86_400_000_000.0).alias(f"{part}_days")
+                                  for part, (start, end) in LEAD_TIMES.items()])
+    whole = F.nullif(F.col("total_days"), F.lit(0.0))
+    return days.select("*", *[(F.col(f"{part}_days") / whole).alias(f"{part}_share")
+                              for part in LEAD_TIMES if part != "total"])
+
+
 # Reference SQL (DuckDB dialect) for the tests.
 
 _DISTINCT = """
@@ -255,7 +273,8 @@ GROUP BY 1, 2
 
 SAME_STATE_SHARE_SQL = _DISTINCT + """
 , x AS (SELECT upper(trim(b.customer_state)) AS state, upper(trim(m.seller_state)) AS s_state,
-               CAST(CAST(o.order_delivered_customer_date AS DATE) - CAST(o.order_purchase_timestamp AS DATE) AS INT) AS days
+               CASE WHEN o.order_status = 'delivered' THEN
+               CAST(CAST(o.order_delivered_customer_date AS DATE) - CAST(o.order_purchase_timestamp AS DATE) AS INT) END AS days
         FROM l JOIN o USING (order_id) JOIN b USING (customer_id) JOIN merchants m ON l.seller_id = m.seller_id)
 SELECT state, count(*) AS lines, count(*) FILTER (WHERE state = s_state) AS same_state,
        (count(*) FILTER (WHERE state = s_state)) / count(*) AS same_share,
@@ -287,3 +306,15 @@ ORDERS_WITHOUT_PAYMENT_SQL = _DISTINCT + """
 SELECT order_id, order_status, order_purchase_timestamp FROM o
 WHERE order_id NOT IN (SELECT order_id FROM order_payments)
 """
+
+ORDER_LEAD_TIME_BREAKDOWN_SQL = _DISTINCT + """
+, t AS (SELECT order_id, epoch_us(order_purchase_timestamp) AS bought, epoch_us(order_approved_at) AS approved,
+               epoch_us(order_delivered_carrier_date) AS sent, epoch_us(order_delivered_customer_date) AS arrived
+        FROM d)
+SELECT order_id, (approved - bought) / 86400e6 AS approval_days, (sent - approved) / 86400e6 AS handoff_days,
+       (arrived - sent) / 86400e6 AS last_mile_days, (arrived - bought) / 86400e6 AS total_days,
+       (approved - bought) / nullif(arrived - bought, 0) AS approval_share,
+       (sent - approved) / nullif(arrived - bought, 0) AS handoff_share,
+       (arrived - sent) / nullif(arrived - bought, 0) AS last_mile_share
+FROM t
+"""

@@ -239,18 +239,19 @@ def payment_type_pivot_by_state(spark, base: str) -> DataFrame:
 
 def gmv_cube_state_category(spark, base: str) -> DataFrame:
     """GMV and items by buyer state and product category with every subtotal
-    (``level`` 0 pair, 1 state, 2 category, 3 total), from one ``cube``."""
+    (``level`` 0 pair, 1 state, 2 category, 3 total): a ``cube`` over the sums per pair."""
     t = Tables(spark, base)
     o = common.order_states(t).select("order_id", "customer_state")
     p = t.catalog_products.select("product_id", "product_category_name")
     rows = (common.lines(t).join(o, "order_id", "inner").join(p, "product_id", "left")
             .select(F.coalesce("customer_state", F.lit("unknown")).alias("state"),
                     F.coalesce("product_category_name", F.lit("unknown")).alias("category"),
-                    "price"))
+                    "price")
+            .groupBy("state", "category").agg(F.sum("price").alias("price"), F.count(F.lit(1)).alias("items")))
     return (rows.cube("state", "category")
             .agg(F.grouping_id("state", "category").cast("int").alias("level"),
                  F.sum("price").cast("decimal(22,2)").alias("gmv"),
-                 F.count(F.lit(1)).alias("items"))
+                 F.sum("items").alias("items"))
             .select("state", "category", "level", "gmv", "items"))
 
 

@@ -3,11 +3,12 @@ words, and samples for manual reading."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import calendar_days, hours_between
 from marketlens.functions.text import words
+from marketlens.operators.ranking import value_ranks
 from marketlens.operators.sampling import bernoulli_keep
 from marketlens.operators.topk import top_n_per_group
 from marketlens.plans import common
@@ -143,6 +144,36 @@ def stratified_review_sample(spark, base: str, fraction: float = 0.1, seed: int
              .select("review_id", "order_id", "review_score", "review_comment_message"))
 
 
+def seller_review_scores(spark, base: str) -> DataFrame:
+    """Mean review score and share of late orders per seller, with the seller's rank.
+
+    An order and its reviews count once for each seller among its lines.  A higher
+    score ranks first, then a lower late share; sellers without a value come last.
+    Ranks come from counts per distinct score and per late share within a score,
+    so no task sorts all sellers."""
+    t = Tables(spark, base)
+    scores = (common.reviews(t).groupBy("order_id")
+              .agg(F.count(F.lit(1)).alias("reviews"), F.count("review_score").alias("scored"),
+                   F.sum("review_score").alias("points")))
+    delay = calendar_days("order_delivered_customer_date", "order_estimated_delivery_date")
+    facts = (common.orders(t).join(scores, "order_id", "left")
+             .select("order_id", "reviews", "scored", "points", common.is_delivered().cast("int").alias("delivered"),
+                     (common.is_delivered() & (delay > 0)).cast("int").alias("late")))
+    sellers = (t.order_lines.select("order_id", "seller_id").distinct().join(facts, "order_id").groupBy("seller_id")
+               .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("reviews", "scored", "points", "delivered", "late")])
+               .select("seller_id", "reviews", F.try_divide("points", "scored").alias("avg_score"),
+                       F.col("delivered").alias("delivered_orders"), F.col("late").alias("late_orders"),
+                       F.try_divide("late", "delivered").alias("late_share"))
+               .withColumns({"_score": F.coalesce("avg_score", F.lit(-1.0)), "_late": F.coalesce("late_share", F.lit(2.0))}))
+    ties = sellers.groupBy("_score", "_late").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_score").orderBy("_late").rowsBetween(Window.unboundedPreceding, -1)
+    ties = ties.select("_score", "_late", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return (sellers.join(ties, ["_score", "_late"])
+            .join(value_ranks(sellers, "_score", ascending=False, out="_rank"), "_score")
+            .select("seller_id", "reviews", "avg_score", "delivered_orders", "late_orders", "late_share",
+                    (F.col("_rank") + F.col("_before")).cast("int").alias("rank")))
+
+
 # Reference SQL (DuckDB dialect) for the tests.
 
 _DISTINCT = """
@@ -219,3 +250,16 @@ SELECT review_score, rank, word, occurrences, reviews FROM (
   SELECT *, row_number() OVER (PARTITION BY review_score ORDER BY occurrences DESC, word) AS rank FROM c)
 WHERE rank <= 50
 """
+
+SELLER_REVIEW_SCORES_SQL = _DISTINCT + """
+, so AS (SELECT DISTINCT l.seller_id, o.* FROM l JOIN o USING (order_id)),
+  rv AS (SELECT seller_id, count(*) AS reviews, avg(review_score) AS avg_score FROM so JOIN r USING (order_id) GROUP BY 1),
+  dl AS (SELECT seller_id, count(*) FILTER (WHERE done) AS delivered_orders, count(*) FILTER (WHERE done AND late) AS late_orders
+         FROM (SELECT seller_id, order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL AS done,
+                      CAST(order_delivered_customer_date AS DATE) > CAST(order_estimated_delivery_date AS DATE) AS late FROM so)
+         GROUP BY 1)
+SELECT seller_id, coalesce(reviews, 0) AS reviews, avg_score, delivered_orders, late_orders,
+       late_orders / nullif(delivered_orders, 0) AS late_share,
+       rank() OVER (ORDER BY avg_score DESC NULLS LAST, late_orders / nullif(delivered_orders, 0) NULLS LAST) AS rank
+FROM dl LEFT JOIN rv USING (seller_id)
+"""

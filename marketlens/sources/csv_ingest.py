@@ -5,7 +5,7 @@ and parsed to the declared types with ``try_cast``, so a bad value never
 aborts the load: records with a value that does not parse, or with a
 malformed CSV structure, are rejected with a reason and written to a
 quarantine folder; the others are published as a Parquet table.
-Quoted fields may hold the delimiter, quotes and line breaks.
+Quoted fields may hold the delimiter and quotes, and in free-text tables line breaks.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ from marketlens.schemas import RAW_TABLES
 from marketlens.sources.publish import publish
 from marketlens.sources.tables import MissingColumnError
 
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"',
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
                "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}
 CORRUPT = "_corrupt_record"
+# Only free texts hold line breaks.  A file with them is read by one task; others are split.
+MULTI_LINE_TABLES = {"order_reviews"}
 
 
 def read_csv_as_text(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
@@ -57,6 +59,7 @@ def ingest_csv_table(spark: SparkSession, path: str, table: str, out_root: str,
     """Load one CSV file into table ``table`` under ``out_root``; rejected
     records go to ``quarantine_root``.  Returns ``table_name, rows_read,
     rows_loaded, rows_rejected``."""
+    options = {"multiLine": str(table in MULTI_LINE_TABLES).lower(), **(options or {})}
     parsed = parse_declared(read_csv_as_text(spark, path, options), table).cache()
     try:
         publish(parsed.where(F.col("_reject").isNull()).drop("_reject", CORRUPT), out_root, table)

@@ -62,6 +62,29 @@ def publish(df: DataFrame, root: str, name: str, mode: str = "overwrite",
     with the version id after the data is written and before it is committed.
     Returns the version id.
     """
+    commit = write_version(df, root, name, mode, partition_by, meta, count_rows)
+    if before_commit is not None:
+        before_commit(commit.version)
+    commit()
+    return commit.version
+
+
+class PendingCommit:
+    """A written version that readers don't see until the commit is called."""
+
+    def __init__(self, version: str, *args):
+        self.version, self.args = version, args
+
+    def __call__(self) -> None:
+        _commit(*self.args)
+
+
+def write_version(df: DataFrame, root: str, name: str, mode: str = "overwrite",
+                  partition_by: list[str] | None = None, meta: dict | None = None,
+                  count_rows: bool = False) -> PendingCommit:
+    """Write ``df`` as a new version of table ``name``, to be committed later.
+
+    Several tables can so be written before the first of them is replaced."""
     if mode not in ("overwrite", "append"):
         raise ValueError(mode)
     spark = df.sparkSession
@@ -72,10 +95,7 @@ def publish(df: DataFrame, root: str, name: str, mode: str = "overwrite",
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     rows = spark.read.parquet(path).count() if count_rows else None
-    if before_commit is not None:
-        before_commit(version)
-    _commit(spark, root, name, version, path, mode, rows, meta)
-    return version
+    return PendingCommit(version, spark, root, name, version, path, mode, rows, meta)
 
 
 def visible_paths(spark: SparkSession, root: str, name: str) -> list[str]:
