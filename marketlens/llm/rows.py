@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +77,20 @@ def text_blocks(columns: Sequence[list], text: int, limit: int = 2 << 20) -> Ite
         yield [c[begin:] for c in columns]
 
 
+class PackedArray:
+    """An array to broadcast that is compressed on disk and on the way to the tasks."""
+
+    def __init__(self, values: np.ndarray):
+        self.values = values
+
+    def __reduce__(self) -> tuple:
+        return _unpack, (zlib.compress(self.values.tobytes(), 1), self.values.dtype.str)
+
+
+def _unpack(packed: bytes, kind: str) -> PackedArray:
+    return PackedArray(np.frombuffer(zlib.decompress(packed), kind))
+
+
 class Scratch:
     """Intermediate tables of one job, stored in the shared checkpoint folder and
     removed by :meth:`discard` once nothing reads them any more."""

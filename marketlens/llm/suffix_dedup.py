@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.hashing import TextBlock, sliding_min
-from marketlens.llm.rows import id_type, map_columns, pick, text_blocks, text_partitions
+from marketlens.llm.rows import PackedArray, id_type, map_columns, pick, text_blocks, text_partitions
 
 LENGTH, GRAM = 50, 20
 BITS = 29  # log2 of the bit table's size; a larger corpus moves less text with more
@@ -185,8 +185,9 @@ class Segments:
     def names(self) -> np.ndarray:
         return self.block.hashes(self.start, self.start + self.strings + LENGTH - 1).view(np.int64)
 
-    def bodies(self) -> pa.Array:
-        sizes = self.strings + LENGTH - 1
+    def bodies(self, left_out: np.ndarray) -> pa.Array:
+        """Bytes of the segments; those ``left_out`` are empty."""
+        sizes = np.where(left_out, 0, self.strings + LENGTH - 1)
         ends = np.cumsum(sizes)
         at = np.arange(sizes.sum()) + np.repeat(self.start - ends + sizes, sizes)
         offsets = np.concatenate([[0], ends]).astype(np.int32)
@@ -234,26 +235,30 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     are judged on the input.  A NULL text is empty.  Rows with the same id don't
     claim strings from each other; a row with a NULL id claims and loses nothing.
     """
-    source = pick(docs, doc_id=doc_id, text=text).select("doc_id", F.xxhash64("text").alias("mark"), "text")
+    source = pick(docs, doc_id=doc_id, text=text).select("doc_id", F.hash("text").alias("mark"), "text")
     known = source.where("doc_id IS NOT NULL AND octet_length(text) >= " + str(LENGTH))
-    bits = docs.sparkSession.sparkContext.broadcast(repeated_keys(known))
+    bits = docs.sparkSession.sparkContext.broadcast(PackedArray(repeated_keys(known)))
 
     def cut(batches: Iterator[list[list]], bodies: bool) -> Iterator[Sequence]:
+        sent = np.zeros(0, np.int64)
         for batch in batches:
             for keys, marks, texts in text_blocks(batch, text=2):
                 s = Segments(texts)
-                s.keep(bits.value)
+                s.keep(bits.value.values)
                 ids = np.array(keys, np.int64)[s.text]
-                if bodies:  # once for each distinct segment, with its first and last document
+                if bodies:  # each distinct segment with its first and last document; a task sends its bytes once
                     names = s.names()
                     turn = np.lexsort((ids, names, s.key))
                     new = np.diff(s.key[turn]).astype(bool) | np.diff(names[turn]).astype(bool)
                     begin = np.flatnonzero(np.concatenate([[True], new])) if len(turn) else turn
                     last = ids[turn[np.append(begin[1:], len(turn)) - 1]] if len(turn) else ids
                     s.take(turn[begin])
-                    yield [s.key.view(np.int64), names[turn[begin]], ids[turn[begin]], last, s.bodies()]
+                    names = names[turn[begin]]
+                    again = np.isin(names, sent)
+                    sent = np.concatenate([sent, names[~again]])
+                    yield [s.key.view(np.int64), names, ids[turn[begin]], last, s.bodies(again)]
                 else:
-                    yield [s.key.view(np.int64), s.names(), ids, np.array(marks, np.int64)[s.text],
+                    yield [s.names(), ids, np.array(marks, np.int64)[s.text],
                            s.start - s.block.starts[s.text]]
 
     def claim(batches: Iterator[list[list]]) -> Iterator[Sequence]:
@@ -264,8 +269,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         keys, names, first, last = (np.array(c, np.int64) for c in columns[:4])
         if not len(keys):
             return
-        # the same segment may come from several blocks of texts
-        turn = np.lexsort((names, keys))
+        # the same segment may come from several blocks of texts; rows with its bytes sort first
+        turn = np.lexsort(([not body for body in columns[4]], names, keys))
         same = np.flatnonzero(np.concatenate([[True], (np.diff(keys[turn]) != 0) | (np.diff(names[turn]) != 0)]))
         first, last = np.minimum.reduceat(first[turn], same), np.maximum.reduceat(last[turn], same)
         turn = turn[same]
@@ -274,20 +279,20 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         sizes = np.diff(begin, append=len(keys))
         kept = np.repeat(np.minimum.reduceat(first, begin) < np.maximum.reduceat(last, begin), sizes)
         keys, names, first, last, turn = (a[kept] for a in (keys, names, first, last, turn))
-        out = [[], [], [], [], []]
-        for key, name, end, owner in zip(keys, names, last, settle(keys, [columns[4][i] for i in turn], first)):
+        out = [[], [], [], []]
+        for name, end, owner in zip(names, last, settle(keys, [columns[4][i] for i in turn], first)):
             runs = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
             for a, b in zip(runs, [*runs[1:], len(owner)]):
                 if owner[a] < end:
-                    for column, value in zip(out, (key, name, a, b + LENGTH - 1, owner[a])):
+                    for column, value in zip(out, (name, a, b + LENGTH - 1, owner[a])):
                         column.append(value)
         yield out
 
     distinct = map_columns(known, "key bigint, name bigint, first bigint, last bigint, body binary",
                            lambda b: cut(b, True)).repartition(2 * text_partitions(docs), "key")
-    claims = map_columns(distinct, "key bigint, name bigint, begin bigint, end bigint, owner bigint", claim)
-    places = map_columns(known, "key bigint, name bigint, doc_id bigint, mark bigint, start bigint", lambda b: cut(b, False))
-    spans = (places.join(claims, ["key", "name"]).where("doc_id > owner")
+    claims = map_columns(distinct, "name bigint, begin bigint, end bigint, owner bigint", claim)
+    places = map_columns(known, "name bigint, doc_id bigint, mark int, start int", lambda b: cut(b, False))
+    spans = (places.join(claims, "name").where("doc_id > owner")
              .groupBy("doc_id", "mark").agg(F.collect_list(F.struct(
                  (F.col("start") + F.col("begin")).alias("a"), (F.col("start") + F.col("end")).alias("b"))).alias("s"))
              .select("doc_id", "mark", F.col("s.a").alias("begins"), F.col("s.b").alias("ends")))
