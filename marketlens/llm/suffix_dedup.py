@@ -28,9 +28,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.llm.hashing import TextBlock, sliding_min
-from marketlens.llm.rows import PackedArray, id_type, map_columns, pick, text_blocks, text_partitions
+from marketlens.llm.rows import ARROW_TYPES, PackedArray, id_type, map_columns, text_blocks, text_partitions
 
 LENGTH, GRAM = 50, 20
 BITS = 29  # log2 of the bit table's size; a larger corpus moves less text with more
@@ -227,16 +228,20 @@ def repeated_keys(docs: DataFrame) -> np.ndarray:
     return bits
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep_text: bool = True) -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep_text: bool = True,
+                   others: Sequence[str] = ()) -> DataFrame:
     """Remove repeated strings from every whole text.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` and, with
-    ``keep_text``, ``kept`` (characters cut in half are dropped from it).  Strings
+    ``keep_text``, ``kept`` (characters cut in half are dropped from it).  The
+    columns named in ``others`` stay with their row, in a struct ``others``.  Strings
     are judged on the input.  A NULL text is empty.  Rows with the same id don't
     claim strings from each other; a row with a NULL id claims and loses nothing.
     """
-    source = pick(docs, doc_id=doc_id, text=text).select("doc_id", F.hash("text").alias("mark"), "text")
-    known = source.where("doc_id IS NOT NULL AND octet_length(text) >= " + str(LENGTH))
+    carried = [F.struct(*[F.col(f"`{c}`") for c in others]).alias("others")] if others else []
+    source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.hash(f"`{text}`").alias("mark"),
+                         F.col(f"`{text}`").alias("text"), *carried)
+    known = source.select("doc_id", "mark", "text").where("doc_id IS NOT NULL AND octet_length(text) >= " + str(LENGTH))
     bits = docs.sparkSession.sparkContext.broadcast(PackedArray(repeated_keys(known)))
 
     def cut(batches: Iterator[list[list]], bodies: bool) -> Iterator[Sequence]:
@@ -297,10 +302,17 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  (F.col("start") + F.col("begin")).alias("a"), (F.col("start") + F.col("end")).alias("b"))).alias("s"))
              .select("doc_id", "mark", F.col("s.a").alias("begins"), F.col("s.b").alias("ends")))
 
-    def strip(batches: Iterator[list[list]]) -> Iterator[Sequence]:
-        for keys, texts, begins, ends in batches:
+    schema = StructType.fromDDL("doc_id " + id_type(source) + ", n_bytes bigint, n_removed bigint, n_spans bigint, "
+                                "kept_sha256 string" + ", kept string" * keep_text)
+    types = [ARROW_TYPES[f.dataType.simpleString()] for f in schema]
+    if others:
+        schema.add(source.schema["others"])
+    names = schema.names
+
+    def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             rows = []
-            for key, body, a, b in zip(keys, texts, begins, ends):
+            for key, body, a, b in zip(*(batch.column(k).to_pylist() for k in range(4))):
                 raw = np.frombuffer((body or "").encode(), np.uint8)
                 edge = np.zeros(len(raw) + 1, np.int64)
                 np.add.at(edge, a or [], 1)
@@ -311,9 +323,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                        hashlib.sha256(left).hexdigest())
                 rows.append((*row, left.decode("utf-8", "ignore")) if keep_text else row)
             if rows:
-                yield list(zip(*rows))
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+                yield pa.RecordBatch.from_arrays([*columns, *batch.columns[4:]], names)
 
-    schema = (f"doc_id {id_type(source)}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
-              + ", kept string" * keep_text)
-    return map_columns(source.join(spans, ["doc_id", "mark"], "left").select("doc_id", "text", "begins", "ends"),
-                       schema, strip)
+    return (source.join(spans, ["doc_id", "mark"], "left")
+            .select("doc_id", "text", "begins", "ends", *["others"] * bool(others)).mapInArrow(strip, schema))
