@@ -8,15 +8,16 @@ with the smallest hashes, each with its position, as fixed-width hexadecimal.
 
 Two fingerprints are compared by the anchors that both should hold: those up to
 the smaller of their largest hashes.  Anchors match when the hashes are equal
-and lie at the displacement that most matches share; the likeness is twice the
-matches over the anchors of both, 0 to 1.
+and follow one another in the same order in both texts, however far words put in
+or left out have moved them; the likeness is twice the matches over the anchors
+of both, 0 to 1.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -30,7 +31,6 @@ K, S = 12, 4
 ANCHORS = 64
 FEW = 4
 HASH_DIGITS, PLACE_DIGITS = 8, 8
-NEAR = 8  # bytes by which matching anchors may drift apart
 
 
 def fingerprints(texts: Sequence[str | None]) -> list[str]:
@@ -71,6 +71,15 @@ def _anchors(fingerprint: str) -> dict[int, int]:
             for i in range(0, len(fingerprint), step)}
 
 
+def _longest_rise(places: Iterable[int]) -> int:
+    """Length of the longest increasing subsequence."""
+    ends: list[int] = []  # the smallest end of a subsequence of each length
+    for place in places:
+        at = bisect_left(ends, place)
+        ends[at:at + 1] = [place]
+    return len(ends)
+
+
 def likeness(a: str, b: str) -> float:
     """How much of two texts is alike, from their fingerprints; 1 for two empty texts."""
     if a == b:
@@ -80,8 +89,7 @@ def likeness(a: str, b: str) -> float:
         return 0.0
     reach = min(max(f) if len(f) == ANCHORS else 1 << 32 for f in (left, right))
     left, right = ({h: p for h, p in f.items() if h <= reach} for f in (left, right))
-    moved = Counter((right[h] - left[h]) // NEAR for h in left.keys() & right.keys())
-    alike = max((n + moved[d + 1] for d, n in moved.items()), default=0)
+    alike = _longest_rise(right[h] for h in sorted(left.keys() & right.keys(), key=left.get))
     return 2 * alike / (len(left) + len(right))
 
 
