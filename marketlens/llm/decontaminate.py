@@ -5,9 +5,11 @@ singular value decomposition of the passages' TF-IDF matrix, restricted to the
 words of the items, gives every word a short vector: Spark multiplies the matrix
 with a random one and back, partition by partition, and only the small product
 reaches the driver program.  A passage is the sum of its words' vectors; those
-with a high cosine to an item are candidates.  A candidate counts when the longest
-common subsequence of its words and the item's is long enough and, if items have
-answers, the passage holds the answer too.
+with a high cosine to an item are candidates.  An item longer than a passage is
+also searched by its overlapping parts, since a passage has only a small share of
+its words.  A candidate counts when the longest common subsequence of the words
+around it and the whole item's is long enough and, if items have answers, the
+answer is there too.
 
 Terms are scaled to equal length before the decomposition.  Without that the few
 words common to all texts fill it, and every passage of a language looks alike.
@@ -157,6 +159,12 @@ def common_subsequence(masks: dict[int, int], length: int, words: Sequence[int])
     return length - state.bit_count()
 
 
+def _parts(words: Sequence[int]) -> list[Sequence[int]]:
+    """What an item is searched by: all its words, and if they are more than a passage, each part of that length."""
+    last = len(words) - PASSAGE
+    return [words, *(words[k:k + PASSAGE] for k in [*range(0, last, STRIDE), last] if last > 0)]
+
+
 def _search(docs: DataFrame, items: list[tuple], cosine: float, common: float) -> DataFrame:
     names = [i for i, _, _ in items]
     hashes, counts = _words([t for _, t, _ in items])
@@ -165,35 +173,44 @@ def _search(docs: DataFrame, items: list[tuple], cosine: float, common: float) -
     item_words = [w.tolist() for w in np.split(hashes, np.cumsum(counts)[:-1])]
     answers = [set(_words([a])[0].tolist()) for _, _, a in items]
     masks: list[dict[int, int]] = []
-    query = np.zeros((len(items), vectors.shape[1]))
+    parts = [(k, part) for k, words in enumerate(item_words) for part in _parts(words)]
+    item_of = [k for k, _ in parts]
+    query = np.zeros((len(parts), vectors.shape[1]))
     for k, words in enumerate(item_words):
         masks.append({})
         for place, word in enumerate(words):
             masks[k][word] = masks[k].get(word, 0) | 1 << place
-        known = vocabulary.numbers(np.unique(np.array(words, np.uint64)))
-        query[k] = vectors[known[known >= 0]].sum(0)
+    for q, (_, part) in enumerate(parts):
+        known = vocabulary.numbers(np.unique(np.array(part, np.uint64)))
+        query[q] = vectors[known[known >= 0]].sum(0)
     query /= np.maximum(np.linalg.norm(query, axis=1, keepdims=True), 1e-12)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, vectors, query, masks, item_words, answers, names))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (vocabulary, vectors, query, item_of, masks, item_words, answers, names))
 
     def run(batches: Iterator[list[list]]) -> Iterator[Sequence]:
-        vocabulary, vectors, query, masks, item_words, answers, names = shared.value
+        vocabulary, vectors, query, item_of, masks, item_words, answers, names = shared.value
+        at_once = max(1, min(4096, 4096 * ITEMS_AT_ONCE // len(query)))
         for batch in batches:
             for keys, texts in text_blocks(batch, text=1, limit=1 << 20):
                 passages = Passages.of(texts, vocabulary)
                 found: dict[tuple[int, int], tuple[float, float]] = {}
                 v = passages.vectors(vectors)
                 v /= np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-12)
-                for cut in range(0, len(v), 4096):
-                    near = v[cut:cut + 4096] @ query.T
-                    for p, k in zip(*np.nonzero(near >= cosine)):
-                        at, size = cut + p, len(item_words[k])
+                for cut in range(0, len(v), at_once):
+                    near = v[cut:cut + at_once] @ query.T
+                    closest: dict[tuple[int, int], float] = {}
+                    for p, q in zip(*np.nonzero(near >= cosine)):
+                        pair = cut + p, item_of[q]
+                        closest[pair] = max(closest.get(pair, 0.0), float(near[p, q]))
+                    for (at, k), like in closest.items():
+                        size = len(item_words[k])
                         text = passages.text[at]
                         low = np.searchsorted(passages.text, text)
                         first, last = passages.begin[low], passages.end[np.searchsorted(passages.text, text, "right") - 1]
                         words = passages.hashes[max(first, passages.begin[at] - size):min(last, passages.end[at] + size)].tolist()
                         share = common_subsequence(masks[k], size, words) / size
                         if share >= common and answers[k] <= set(words):
-                            found[text, k] = max(found.get((text, k), (0.0, 0.0)), (share, float(near[p, k])))
+                            found[text, k] = max(found.get((text, k), (0.0, 0.0)), (share, like))
                 if found:
                     yield list(zip(*[(keys[t], names[k], *best) for (t, k), best in found.items()]))
 
