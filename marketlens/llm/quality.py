@@ -10,6 +10,7 @@ is a few vectorised additions per text, and every table can be read on its own.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
@@ -37,16 +38,14 @@ def features(text: str | None) -> list[float]:
     raw = np.frombuffer(text.encode(), np.uint8)
     seen = np.bincount(raw, minlength=256)
     n, size = len(words), len(raw)
-    distinct = len(set(words))
+    often = Counter(words)
     lines = [line for line in text.split("\n") if line]
-    middle = words[n // 2]
     return [
-        np.log1p(size), np.log1p(n), size / n, distinct / n ** 0.8, sum(map(eq, words, words[1:])) / n,
+        np.log1p(size), np.log1p(n), size / n, len(often) / n ** 0.8, sum(map(eq, words, words[1:])) / n,
         seen[65:91].sum() / size, seen[48:58].sum() / size, seen[SIGNS].sum() / size,
         (seen[ord("|")] + seen[ord("!")] + seen[ord("*")] + seen[ord("#")]) / size,
         len(lines) / n, 1 - len(set(lines)) / max(1, len(lines)),
-        max(words.count(middle), words.count(words[0])) / n if n < 5000 else 1 / (distinct or 1),
-        text.count(". ") / n, seen[128:].sum() / size]
+        max(often.values()) / n, text.count(". ") / n, seen[128:].sum() / size]
 
 
 @dataclass
