@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
-    bpe, decontaminate, fingerprints, html_text, quality, sharding, shingle_join, suffix_dedup, token_files,
-    toxicity,
+    bpe, decontaminate, fingerprints, html_text, periodic_runs, quality, sharding, shingle_join, signature_forest,
+    suffix_dedup, token_files, toxicity, vector_clusters,
 )
 from marketlens.llm.rows import table
 
@@ -94,3 +94,29 @@ def document_repeats(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Documents that hold passages of benchmark items."""
     return decontaminate.find_leaks(table(spark, base, "documents"), table(spark, base, "benchmark"))
+
+
+def near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share four fifths of their two-word shingles."""
+    return signature_forest.link_near_copies(table(spark, base, "documents"), words=2, similarity=0.8)
+
+
+def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """All embeddings in 16 clusters."""
+    return vector_clusters.cluster_vectors(table(spark, base, "embeddings"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of runs of repeated words in each document, its longest run, and digests
+    of all runs and of the text without repeats."""
+    runs = F.arrays_zip("starts", "lengths", "periods")
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(
+        r["lengths"].alias("length"), (-r["starts"]).alias("before"), (-r["periods"]).alias("shorter"))))
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["starts"], r["lengths"], r["periods"]), F.lit("\n")))
+    return (periodic_runs.collapse_runs(docs).withColumn("longest", longest)
+            .select("doc_id", F.size("starts").cast("bigint").alias("n_runs"),
+                    (-F.col("longest.before")).alias("start"), F.col("longest.length"),
+                    (-F.col("longest.shorter")).alias("period"),
+                    F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+                    F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
