@@ -81,12 +81,14 @@ def linked(size: str, other: str, apart: str, ratio: float) -> str:
     return f"{size} + {other} >= {ratio!r} * ({apart}) - 1e-6"
 
 
-def pivot_links(listed: DataFrame, sets: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
-    """Links among documents that share a token with many others.
+def pivot_links(listed: DataFrame, sets: DataFrame, links: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+    """``links`` and those among documents that share a token with many others.
 
     ``listed`` has one row per ``token`` and ``doc_id``.  The pivot that stands for a
     token is its document with the greatest ``common``, which in a group of near
-    copies should be one with few edits of its own.
+    copies should be one with few edits of its own.  All others are compared with it.
+    Only documents that this leaves in another group than their pivot are compared
+    with further ones.
     """
     ratio = (1 + similarity) / (1 - similarity)
     pivots = listed.groupBy("token").agg(
@@ -101,29 +103,38 @@ def pivot_links(listed: DataFrame, sets: DataFrame, similarity: float, scratch:
         .withColumn("n", F.size("apart"))
         .withColumn("linked", F.expr(linked("size", "pivot_size", "n", ratio))), "pivot-differences")
     star = apart.where("linked AND doc_id <> pivot").select(F.col("doc_id").alias("u"), F.col("pivot").alias("v"))
+    links = scratch.store(links.unionByName(star), "pivot-links")
+    groups = scratch.store(grouped(links), "pivot-groups")
+    placed = (apart.drop("linked").join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("own")), "doc_id", "left")
+              .join(groups.select(F.col("node").alias("pivot"), F.col("component").alias("centre")), "pivot", "left")
+              .withColumn("own", F.coalesce("own", "doc_id"))
+              .withColumn("settled", F.col("own") == F.coalesce("centre", "pivot")).drop("centre"))
+    placed = scratch.store(placed.join(placed.where("NOT settled").select("pivot").distinct(), "pivot", "left_semi"),
+                           "unsettled-differences")
     # two documents, one of them not linked to the pivot, must share more than half of the smaller claim below
-    unsettled = apart.where("NOT linked").select("pivot").distinct()
-    parts = (apart.join(unsettled, "pivot", "left_semi")
-             .select("pivot", "doc_id", "size", "pivot_size", "n", "linked", F.explode("apart").alias("part")))
+    parts = placed.withColumn("part", F.explode("apart")).drop("apart")
     often = parts.groupBy("pivot", "part").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
     place = Window.partitionBy("pivot", "doc_id").orderBy("often", "part")
     ranked = (parts.join(often, ["pivot", "part"])
               .withColumn("alone", F.col("n") - F.count(F.lit(1)).over(Window.partitionBy("pivot", "doc_id")))
               .withColumn("place", F.row_number().over(place) + F.col("alone")))
     short = ranked.where(f"place <= n - floor((n - greatest(0, size - pivot_size) / {ratio!r}) / 2 + 1e-9)")
-    long = ranked.where(f"NOT linked AND place <= floor(size * {(1 - similarity) / similarity!r} + 1e-6) + 1")
-    pairs = (long.select("pivot", "part", F.col("doc_id").alias("u"), F.col("size").alias("size_u"))
-             .join(short.select("pivot", "part", F.col("doc_id").alias("v"), F.col("size").alias("size_v")),
-                   ["pivot", "part"])
-             .where(f"u <> v AND least(size_u, size_v) >= {similarity!r} * greatest(size_u, size_v) - 1e-6")
-             .select("pivot", "u", "v").distinct())
-    left = apart.select("pivot", F.col("doc_id").alias("u"), F.col("apart").alias("a"), F.col("size").alias("size_u"))
-    right = apart.select("pivot", F.col("doc_id").alias("v"), F.col("apart").alias("b"), F.col("size").alias("size_v"))
+    long = ranked.where(f"NOT settled AND place <= floor(size * {(1 - similarity) / similarity!r} + 1e-6) + 1")
+    u, v = (side.select("pivot", "part", *[F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "size", "own", "n", "place")])
+            for side, name in ((long, "u"), (short, "v")))
+    # a pair is met at its rarest common part at the latest, and no more parts than follow there can be common
+    common = f"(n_u + n_v - (size_u + size_v) / {ratio!r}) / 2 - 1e-6"
+    pairs = (u.join(v, ["pivot", "part"])
+             .where(f"own_u <> own_v AND least(size_u, size_v) >= {similarity!r} * greatest(size_u, size_v) - 1e-6")
+             .where(f"1 + least(n_u - place_u, n_v - place_v) >= {common}")
+             .select("pivot", F.col("doc_id_u").alias("u"), F.col("doc_id_v").alias("v")).distinct())
+    left = placed.select("pivot", F.col("doc_id").alias("u"), F.col("apart").alias("a"), F.col("size").alias("size_u"))
+    right = placed.select("pivot", F.col("doc_id").alias("v"), F.col("apart").alias("b"), F.col("size").alias("size_v"))
     both = F.size(F.array_intersect("a", "b"))
     more = (pairs.join(left, ["pivot", "u"]).join(right, ["pivot", "v"])
             .withColumn("d", F.size("a") + F.size("b") - 2 * both)
             .where(linked("size_u", "size_v", "d", ratio)).select("u", "v"))
-    return star.unionByName(more)
+    return links.unionByName(more)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:

@@ -188,7 +188,7 @@ def link_near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, d
     ids = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).union(crowded.select("doc_id")).distinct()
     sets = scratch.store(sets_of(source, single.select("doc_id", "same").join(ids, "doc_id", "left_semi"), words),
                          "shingle-sets")
-    links = confirmed_links(pairs, sets, similarity, scratch).unionByName(pivot_links(listed, sets, similarity, scratch))
+    links = pivot_links(listed, sets, confirmed_links(pairs, sets, similarity, scratch), similarity, scratch)
     links = materialize(links, "near-copy-links")
     scratch.discard()
     return component_ids(rows, links).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
