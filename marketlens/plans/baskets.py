@@ -5,13 +5,14 @@ sellers and persons."""
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.graph import (
     connected_components, cooccurrence_degree, incidence_pagerank,
 )
 from marketlens.plans import common
+from marketlens.session import materialize
 from marketlens.sources.tables import Tables
 
 
@@ -107,3 +108,45 @@ SELECT category_a, category_b, together, together / n.n AS support,
        (together / n.n) / ((sa.c / n.n) * (sb.c / n.n)) AS lift
 FROM pr CROSS JOIN n JOIN s sa ON sa.category = pr.category_a JOIN s sb ON sb.category = pr.category_b
 """
+
+
+def also_bought(bought: DataFrame, n: int = 10) -> DataFrame:
+    """For each product, the ``n`` others whose buyers overlap most with its own.
+
+    ``bought`` has rows of ``person, product_id``.  Similarity is Jaccard: persons who bought
+    both over persons who bought either.  Only products of the same person meet, so the work
+    doesn't depend on how many persons bought a product.  Counts combine before they are
+    shuffled, and every task ranks its own part first, so a product that everybody
+    bought sends few rows to the task that ranks it.
+    """
+    bought = materialize(bought.select("person", "product_id").distinct(), "persons-products")
+    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    a, b = (bought.join(buyers, "product_id").select("person", F.struct("product_id", "buyers").alias(side)) for side in "ab")
+    pairs = (a.join(b, "person").where("a.product_id < b.product_id").groupBy("a", "b")
+             .agg(F.count(F.lit(1)).alias("common")))
+    both = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"), "common")
+    order = Window.partitionBy("product_id").orderBy(F.col("similarity").desc(), "other_product_id")
+    return (both.select(F.col("p.a.product_id"), F.col("p.b.product_id").alias("other_product_id"), "common",
+                        (F.col("common") / (F.col("p.a.buyers") + F.col("p.b.buyers") - F.col("common"))).alias("similarity"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+            .select("product_id", "rank", "other_product_id", "common", "similarity"))
+
+
+def also_bought_products(spark, base: str) -> DataFrame:
+    """The ten products that share most buyers with each product."""
+    t = Tables(spark, base)
+    persons = common.person_orders(t, with_value=False).select("order_id", F.col("customer_unique_id").alias("person"))
+    return also_bought(t.order_lines.select("order_id", "product_id").join(persons, "order_id"))
+
+
+ALSO_BOUGHT_PRODUCTS_SQL = """
+WITH b AS (SELECT DISTINCT customer_unique_id AS person, product_id
+           FROM order_lines JOIN market_orders USING (order_id) JOIN buyers USING (customer_id)),
+     n AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+     p AS (SELECT x.product_id, y.product_id AS other_product_id, count(*) AS common
+           FROM b x JOIN b y ON x.person = y.person AND x.product_id <> y.product_id GROUP BY 1, 2),
+     s AS (SELECT p.*, common / (n1.n + n2.n - common) AS similarity
+           FROM p JOIN n n1 ON p.product_id = n1.product_id JOIN n n2 ON p.other_product_id = n2.product_id),
+     r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, other_product_id) AS rank FROM s)
+SELECT product_id, CAST(rank AS INT) AS rank, other_product_id, common, similarity FROM r WHERE rank <= 10
+"""

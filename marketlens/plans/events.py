@@ -9,15 +9,16 @@ the greatest ``event_id``, so the order in which events arrive never matters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.calendar import epoch_micros
+from marketlens.functions.calendar import epoch_micros, hours_between
+from marketlens.operators.medians import exact_medians
 from marketlens.operators.sequence import previous_in_key
 from marketlens.plans import common
-from marketlens.session import warehouse_dir
-from marketlens.sources.publish import publish, read_published
+from marketlens.session import materialize
 from marketlens.sources.tables import Tables
+from marketlens.sources.warehouse import replace_table, stored_table
 
 
 def latest_status(events: DataFrame) -> DataFrame:
@@ -31,24 +32,24 @@ def latest_status(events: DataFrame) -> DataFrame:
 CURRENT_ORDERS = "orders_current"
 
 
-def init_current_orders(spark, base: str, root: str) -> None:
+def init_current_orders(spark, base: str, database: str | None = None) -> None:
     """(Re)create the current-orders table from the distinct raw orders."""
     t = Tables(spark, base)
     target = common.orders(t).select(
         "order_id", "order_status", "order_purchase_timestamp",
         F.lit(None).cast("timestamp_ntz").alias("status_updated_at"),
         F.lit(None).cast("bigint").alias("status_event_id"))
-    publish(target, root, CURRENT_ORDERS)
+    replace_table(target, CURRENT_ORDERS, database)
 
 
-def merge_order_status(spark, root: str, events: DataFrame, table: str = CURRENT_ORDERS) -> None:
+def merge_order_status(events: DataFrame, database: str | None = None, table: str = CURRENT_ORDERS) -> None:
     """Upsert each order's latest event status into the stored table.
 
     Orders known to the table take the event's status when the event is later
     than the stored one (by time, then id); orders only in the events are
     inserted.  Neither the order of merges nor a repeat changes the table.  The new
-    contents are published as a new version (an atomic replace)."""
-    current = read_published(spark, root, table)
+    contents replace the old ones as a whole."""
+    current = stored_table(events.sparkSession, table, database)
     latest = latest_status(events).select(
         "order_id", F.col("order_status").alias("_ev_status"), F.col("event_time").alias("_ev_time"),
         F.col("event_id").alias("_ev_id"))
@@ -61,21 +62,19 @@ def merge_order_status(spark, root: str, events: DataFrame, table: str = CURRENT
         "order_purchase_timestamp",
         F.when(take, F.col("_ev_time")).otherwise(F.col("status_updated_at")).alias("status_updated_at"),
         F.when(take, F.col("_ev_id")).otherwise(F.col("status_event_id")).alias("status_event_id"))
-    publish(merged, root, table)
+    replace_table(merged, table, database)
 
 
-def order_status_merge(spark, base: str, root: str | None = None) -> DataFrame:
+def order_status_merge(spark, base: str, database: str | None = None) -> DataFrame:
     """Current orders table after merging the event feed's latest statuses."""
-    root = root or warehouse_dir(spark)
-    init_current_orders(spark, base, root)
-    merge_order_status(spark, root, common.events(Tables(spark, base)))
-    return read_published(spark, root, CURRENT_ORDERS).drop("status_event_id")
+    init_current_orders(spark, base, database)
+    merge_order_status(common.events(Tables(spark, base)), database)
+    return stored_table(spark, CURRENT_ORDERS, database).drop("status_event_id")
 
 
-def status_history(events: DataFrame) -> DataFrame:
-    """Status periods per order: consecutive events with the same status are
-    merged; ``valid_to`` is the start of the next period (NULL for the current
-    one) and ``events`` counts the merged events.
+def status_stays(events: DataFrame) -> DataFrame:
+    """Consecutive events of an order with the same status merged into one stay, with
+    the start (``_next_valid_from``), position and status of the order's next one.
 
     A period starts where the status differs from the previous event's.  Both
     the previous event and the next period start are found with
@@ -91,11 +90,15 @@ def status_history(events: DataFrame) -> DataFrame:
               .select("order_id", "order_status", F.col("event_time").alias("valid_from"),
                       "_pos", (-epoch_micros("event_time")).alias("_rt"),
                       (-F.col("event_id")).alias("_rid")))
-    nxt = previous_in_key(starts, "order_id", ["_rt", "_rid"], ["valid_from", "_pos"],
-                          -F.unix_date(F.to_date("valid_from")), prefix="_next_",
-                          position="_rpos")
-    totals = ev.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
-    return (nxt.join(totals, "order_id", "inner")
+    return previous_in_key(starts, "order_id", ["_rt", "_rid"], ["valid_from", "_pos", "order_status"],
+                           -F.unix_date(F.to_date("valid_from")), prefix="_next_", position="_rpos")
+
+
+def status_history(events: DataFrame) -> DataFrame:
+    """Status periods per order: ``valid_to`` is the start of the next period (NULL for
+    the current one) and ``events`` counts the merged events."""
+    totals = events.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (status_stays(events).join(totals, "order_id", "inner")
             .select("order_id", "valid_from", "order_status",
                     F.col("_next_valid_from").alias("valid_to"),
                     F.col("_next_valid_from").isNull().alias("is_current"),
@@ -103,11 +106,24 @@ def status_history(events: DataFrame) -> DataFrame:
                     .cast("bigint").alias("events")))
 
 
-def order_status_history_scd2(spark, base: str, root: str | None = None) -> DataFrame:
+def order_status_history_scd2(spark, base: str, database: str | None = None) -> DataFrame:
     """Store the status history (one current row per order) and return it."""
-    root = root or warehouse_dir(spark)
-    publish(status_history(common.events(Tables(spark, base))), root, "order_status_history")
-    return read_published(spark, root, "order_status_history")
+    return replace_table(status_history(common.events(Tables(spark, base))), "order_status_history", database)
+
+
+def status_transition_times(spark, base: str) -> DataFrame:
+    """Which status follows which, how often, and how many hours orders stay before it."""
+    change = ["from_status", "to_status"]
+    stays = materialize(status_stays(common.events(Tables(spark, base))).select(
+        "order_id", F.col("order_status").alias("from_status"), F.col("_next_order_status").alias("to_status"),
+        hours_between("_next_valid_from", "valid_from").alias("hours")), "status-stays")
+    counts = stays.groupBy(*change).agg(F.count(F.lit(1)).alias("stays"), F.avg("hours").alias("avg_hours"))
+    orders = stays.select(*change, "order_id").distinct().groupBy(*change).agg(F.count(F.lit(1)).alias("orders"))
+    medians = exact_medians(stays.where("to_status IS NOT NULL"), change, "hours", "median_hours")
+    same = F.col("c.from_status").eqNullSafe(F.col("o.from_status")) & F.col("c.to_status").eqNullSafe(F.col("o.to_status"))
+    share = F.col("stays") / F.sum("stays").over(Window.partitionBy("from_status"))
+    return (counts.alias("c").join(orders.alias("o"), same).select("c.*", "orders").join(medians, change, "left")
+            .select(*change, "stays", "orders", share.alias("share"), "avg_hours", "median_hours"))
 
 
 def order_status_as_of(spark, base: str) -> DataFrame:
@@ -159,3 +175,14 @@ ORDER_STATUS_AS_OF_SQL = _EVENTS + """
         WHERE o.order_id IN (SELECT order_id FROM ev))
 SELECT *, coalesce(status_at_promise = 'delivered', false) AS delivered_by_promise FROM x
 """
+
+STATUS_TRANSITION_TIMES_SQL = _EVENTS + """
+, s AS (SELECT *, coalesce(lag(order_status) OVER w <> order_status, true) AS st
+        FROM ev WINDOW w AS (PARTITION BY order_id ORDER BY event_time, event_id)),
+  p AS (SELECT order_id, order_status, event_time, lead(order_status) OVER w AS to_status, lead(event_time) OVER w AS until
+        FROM s WHERE st WINDOW w AS (PARTITION BY order_id ORDER BY event_time, event_id)),
+  h AS (SELECT *, (epoch_us(until) - epoch_us(event_time)) / 3600e6 AS hours FROM p)
+SELECT order_status AS from_status, to_status, count(*) AS stays, count(DISTINCT order_id) AS orders,
+       count(*) / sum(count(*)) OVER (PARTITION BY order_status) AS share, avg(hours) AS avg_hours, median(hours) AS median_hours
+FROM h GROUP BY 1, 2
+"""

@@ -3,22 +3,25 @@
 Every job resolves all of its inputs (files and declared columns) before any
 work starts and builds every result plan before the first write, so a missing
 input fails the run without touching the published tables.  Each table is
-replaced atomically (see :mod:`marketlens.sources.publish`); errors propagate
-so a failed run exits non-zero.
+replaced as a whole (see :mod:`marketlens.sources.warehouse`) in the catalog
+database ``database``; errors propagate so a failed run exits non-zero.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.plans import marts
 from marketlens.session import warehouse_dir
-from marketlens.sources.publish import last_meta, publish, read_published, write_overwrite, write_version
 from marketlens.sources.tables import load_tables
+from marketlens.sources.warehouse import (
+    add_load, last_load, point_table, replace_table, stored_table, write_contents, write_overwrite,
+)
 
 SALES_INPUTS = ("market_orders", "order_lines", "catalog_products", "order_payments", "buyers")
 DELIVERY_INPUTS = ("market_orders", "order_lines")
@@ -28,10 +31,6 @@ BUSINESS_INPUTS = ("buyers", "market_orders", "order_payments", "order_lines",
 Published = Callable[[str], None]
 
 
-def _root(spark: SparkSession, root: str | None) -> str:
-    return root or warehouse_dir(spark)
-
-
 def build_sales(spark: SparkSession, base: str) -> DataFrame:
     t = load_tables(spark, base, SALES_INPUTS)
     return marts.sales_table(t.market_orders, t.order_lines, t.catalog_products,
@@ -54,128 +53,116 @@ def build_business(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     }
 
 
-def run_sales_job(spark: SparkSession, base: str, root: str | None = None,
+def run_sales_job(spark: SparkSession, base: str, database: str | None = None,
                   on_published: Published | None = None) -> None:
-    """Build the sales table and replace it under ``root``."""
-    publish(build_sales(spark, base), _root(spark, root), "sales")
+    """Build the sales table and replace it."""
+    replace_table(build_sales(spark, base), "sales", database)
     if on_published:
         on_published("sales")
 
 
-def run_delivery_job(spark: SparkSession, base: str, root: str | None = None,
+def run_delivery_job(spark: SparkSession, base: str, database: str | None = None,
                      on_published: Published | None = None) -> None:
-    """Build the delivery table and replace it under ``root``."""
-    publish(build_delivery(spark, base), _root(spark, root), "delivery")
+    """Build the delivery table and replace it."""
+    replace_table(build_delivery(spark, base), "delivery", database)
     if on_published:
         on_published("delivery")
 
 
-def run_business_job(spark: SparkSession, base: str, root: str | None = None,
+def run_business_job(spark: SparkSession, base: str, database: str | None = None,
                      on_published: Published | None = None) -> None:
-    """Build and write the three business tables, then replace each under
-    ``root``, so an error in any of them leaves all three as they were."""
-    written = {name: write_version(df, _root(spark, root), name)
-               for name, df in build_business(spark, base).items()}
-    for name, commit in written.items():
-        commit()
+    """Build and write the three business tables, then replace each, so an error in any of them leaves all three as they were."""
+    written = {name: write_contents(df, name, database) for name, df in build_business(spark, base).items()}
+    for name, path in written.items():
+        point_table(spark, name, path, database)
         if on_published:
             on_published(name)
 
 
-def run_all_marts(spark: SparkSession, base: str, root: str | None = None,
+def run_all_marts(spark: SparkSession, base: str, database: str | None = None,
                   on_published: Published | None = None) -> None:
     """Sales, delivery and business jobs in sequence."""
-    run_sales_job(spark, base, root, on_published)
-    run_delivery_job(spark, base, root, on_published)
-    run_business_job(spark, base, root, on_published)
+    run_sales_job(spark, base, database, on_published)
+    run_delivery_job(spark, base, database, on_published)
+    run_business_job(spark, base, database, on_published)
 
 
 MART_TABLES = ("sales", "delivery", "state_customers", "state_payment", "category_reviews")
 
 
-def sales_mart_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+def sales_mart_job(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
     """Run the sales job and return the published sales table."""
-    run_sales_job(spark, base, root)
-    return read_published(spark, _root(spark, root), "sales")
+    run_sales_job(spark, base, database)
+    return stored_table(spark, "sales", database)
 
 
-def delivery_mart_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+def delivery_mart_job(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
     """Run the delivery job and return the published delivery table."""
-    run_delivery_job(spark, base, root)
-    return read_published(spark, _root(spark, root), "delivery")
+    run_delivery_job(spark, base, database)
+    return stored_table(spark, "delivery", database)
 
 
-def published_row_counts(spark: SparkSession, root: str, names) -> DataFrame:
-    """``table_name, rows`` for published tables, counted by Spark."""
-    parts = [read_published(spark, root, n).select(F.lit(n).alias("table_name"))
-             for n in names]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+def stored_row_counts(spark: SparkSession, database: str | None, names) -> DataFrame:
+    """``table_name, rows`` for stored tables, counted by Spark."""
+    named = [stored_table(spark, n, database).select(F.lit(n).alias("table_name")) for n in names]
+    return reduce(DataFrame.unionByName, named).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def business_marts_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+def business_marts_job(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
     """Run the business job; one row per table written with its row count,
     read back after the write."""
-    run_business_job(spark, base, root)
-    return published_row_counts(spark, _root(spark, root),
-                                ["state_customers", "state_payment", "category_reviews"])
+    run_business_job(spark, base, database)
+    return stored_row_counts(spark, database, ["state_customers", "state_payment", "category_reviews"])
 
 
-def sales_mart_partitioned_write(spark: SparkSession, base: str,
-                                 root: str | None = None) -> DataFrame:
+def sales_mart_partitioned_write(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Write the sales table partitioned by purchase month (one folder per
     month, replaced as a whole) and report rows and revenue per partition,
     read back from the folders."""
+    path = path or f"{warehouse_dir(spark)}/sales_by_month"
     s = build_sales(spark, base).withColumn("month", F.trunc("date", "month"))
-    publish(s, _root(spark, root), "sales_by_month", partition_by=["month"])
-    back = read_published(spark, _root(spark, root), "sales_by_month")
-    return (back.groupBy(F.col("month").cast("date").alias("month"))
+    s.write.mode("overwrite").partitionBy("month").parquet(path)
+    return (spark.read.parquet(path).groupBy(F.col("month").cast("date").alias("month"))
                 .agg(F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("revenue")))
 
 
-HWM_KEY = "high_water_mark"
-
+LOAD_FORMAT = "%Y-%m-%d %H.%M.%S.%f"  # partition names can't hold colons everywhere
+SALES_LOADS = "sales_incremental"
 
-def append_sales_increment(spark: SparkSession, base: str, root: str,
-                           upto: dt.datetime | None = None, table: str = "sales_incremental",
-                           before_commit=None) -> bool:
-    """Append the sales rows of orders purchased after the committed
-    high-water mark and up to ``upto`` (all later orders when None).
 
-    The new mark is committed in the same commit as the rows, so a rerun of a
-    committed batch finds nothing to add, and a run stopped before its commit
-    leaves neither rows nor a mark behind.  Returns True when rows were added.
-    """
-    meta = last_meta(spark, root, table) or {}
-    mark = dt.datetime.fromisoformat(meta[HWM_KEY]) if meta.get(HWM_KEY) else None
-    if upto is not None and mark is not None and upto <= mark:
-        return False
+def new_sales(spark: SparkSession, base: str, database: str | None = None,
+              upto: dt.datetime | None = None) -> tuple[DataFrame, str] | None:
+    """Sales rows of the orders purchased after the last load and up to ``upto`` (all later
+    ones when None), and the mark of the load: the last purchase time that it covers.
+    None when there are no such orders."""
+    mark = last_load(spark, SALES_LOADS, database)
     t = load_tables(spark, base, SALES_INPUTS)
-    o = t.market_orders
-    ts = F.col("order_purchase_timestamp")
+    o, ts = t.market_orders, F.col("order_purchase_timestamp")
     if mark is not None:
-        o = o.where(ts > F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz"))
+        o = o.where(ts > F.lit(str(dt.datetime.strptime(mark, LOAD_FORMAT))).cast("timestamp_ntz"))
     if upto is not None:
-        o = o.where(ts <= F.lit(upto.isoformat(sep=" ")).cast("timestamp_ntz"))
-    new_mark = upto
-    if new_mark is None:
-        new_mark = o.agg(F.max(ts)).first()[0]
-        if new_mark is None:
-            return False
+        o = o.where(ts <= F.lit(str(upto)).cast("timestamp_ntz"))
+    last = o.agg(F.max(ts)).first()[0]
+    if last is None:
+        return None
     rows = marts.sales_table(o, t.order_lines, t.catalog_products, t.order_payments, t.buyers)
-    publish(rows, root, table, mode="append", meta={HWM_KEY: new_mark.isoformat(sep=" ")},
-            before_commit=before_commit)
-    return True
+    return rows, last.strftime(LOAD_FORMAT)
+
+
+def append_sales_increment(spark: SparkSession, base: str, database: str | None = None,
+                           upto: dt.datetime | None = None) -> bool:
+    """Add the sales rows of new orders up to ``upto`` to the stored ones; True when there were any."""
+    found = new_sales(spark, base, database, upto)
+    if found:
+        add_load(found[0], SALES_LOADS, found[1], database)
+    return found is not None
 
 
-def table_overwrite(spark: SparkSession, base: str, root: str | None = None,
-                    fmt: str = "parquet") -> DataFrame:
-    """Replace a table through a Spark data source (here a file format under
-    ``root``) twice with the delivery table and read it back: the second
-    write replaces the first rather than adding to it."""
-    path = f"{_root(spark, root)}/delivery_export"
+def table_overwrite(spark: SparkSession, base: str, path: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Replace a table through a Spark data source (here a file format) twice with the
+    delivery table and read it back: the second write replaces the first rather than
+    adding to it."""
+    path = path or f"{warehouse_dir(spark)}/delivery_export"
     table = build_delivery(spark, base)
     write_overwrite(table, fmt, path=path)
     write_overwrite(table, fmt, path=path)

@@ -9,17 +9,14 @@ from pyspark.sql import functions as F
 from marketlens.functions.text import canonical_city, fold_name, tidy_state
 from marketlens.operators.geo import zip_points
 from marketlens.plans import common
-from marketlens.session import warehouse_dir
-from marketlens.sources.publish import publish, read_published
 from marketlens.sources.tables import Tables
+from marketlens.sources.warehouse import replace_table
 
 
-def orders_dedup(spark, base: str, root: str | None = None) -> DataFrame:
+def orders_dedup(spark, base: str, database: str | None = None) -> DataFrame:
     """Write the orders with each ``order_id`` once, and return the written table."""
     t = Tables(spark, base)
-    root = root or warehouse_dir(spark)
-    publish(common.orders(t), root, "orders_clean")
-    return read_published(spark, root, "orders_clean")
+    return replace_table(common.orders(t), "orders_clean", database)
 
 
 def payments_dedup(spark, base: str) -> DataFrame:
@@ -130,6 +127,7 @@ def null_profile(spark, base: str) -> DataFrame:
     """Rows, NULLs and exact distinct non-NULL values of every column of every
     raw table, in one pass: all tables are unpivoted to (table, column, value)
     cells, counted per distinct cell (combined map-side), then per column.
+    An empty table has zeros.
     Repeated rows count; strings compare byte for byte."""
     t = Tables(spark, base)
     cells = None
@@ -137,11 +135,12 @@ def null_profile(spark, base: str) -> DataFrame:
         part = _value_pairs(t[name], name)
         cells = part if cells is None else cells.unionByName(part)
     per_value = cells.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return (per_value.groupBy("table_name", "column_name")
-            .agg(F.sum("n").cast("bigint").alias("rows"),
-                 F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
-                 .cast("bigint").alias("nulls"),
-                 F.count("value").alias("distinct_values")))
+    found = (per_value.groupBy("table_name", "column_name")
+             .agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+                  F.count("value").alias("distinct_values")))
+    columns = spark.createDataFrame([(name, c) for name in PROFILED_TABLES for c in t[name].columns],
+                                    "table_name string, column_name string")
+    return columns.join(found, ["table_name", "column_name"], "left").na.fill(0)
 
 
 def _quarantine_rules():
@@ -165,16 +164,14 @@ def order_rule_violations(orders: DataFrame) -> DataFrame:
     return orders.withColumn("reasons", F.when(reasons != "", reasons))
 
 
-def raw_orders_quarantine(spark, base: str, root: str | None = None) -> DataFrame:
+def raw_orders_quarantine(spark, base: str, database: str | None = None) -> DataFrame:
     """Split distinct orders into a clean table and a quarantine table with
     reasons; returns the quarantine as written."""
     t = Tables(spark, base)
-    root = root or warehouse_dir(spark)
     checked = order_rule_violations(common.orders(t)).checkpoint(eager=True)
-    publish(checked.where(F.col("reasons").isNull()).drop("reasons"), root, "orders_valid")
-    publish(checked.where(F.col("reasons").isNotNull())
-            .select("order_id", "order_status", "reasons"), root, "orders_quarantine")
-    return read_published(spark, root, "orders_quarantine")
+    replace_table(checked.where(F.col("reasons").isNull()).drop("reasons"), "orders_valid", database)
+    return replace_table(checked.where(F.col("reasons").isNotNull()).select("order_id", "order_status", "reasons"),
+                         "orders_quarantine", database)
 
 
 def order_value_reconciliation(spark, base: str) -> DataFrame:

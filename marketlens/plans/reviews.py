@@ -11,7 +11,9 @@ from marketlens.functions.text import words
 from marketlens.operators.ranking import value_ranks
 from marketlens.operators.sampling import bernoulli_keep
 from marketlens.operators.topk import top_n_per_group
+from marketlens.operators.medians import exact_medians
 from marketlens.plans import common
+from marketlens.session import materialize
 from marketlens.sources.tables import Tables
 
 
@@ -71,10 +73,12 @@ def review_answer_time(spark, base: str) -> DataFrame:
     t = Tables(spark, base)
     r = common.reviews(t).withColumn(
         "hours", hours_between("review_answer_timestamp", "review_creation_date"))
-    return (r.groupBy("review_score")
-            .agg(F.count(F.lit(1)).alias("reviews"), F.avg("hours").alias("avg_hours"),
-                 F.median("hours").alias("median_hours"),
-                 _share(_has_text(F.col("review_comment_message"))).alias("with_comment")))
+    r = materialize(r.select("review_score", "hours", _has_text(F.col("review_comment_message")).alias("commented")),
+                    "answer-hours")
+    facts = r.groupBy("review_score").agg(F.count(F.lit(1)).alias("reviews"), F.avg("hours").alias("avg_hours"),
+                                          _share(F.col("commented")).alias("with_comment"))
+    return (facts.join(exact_medians(r, ["review_score"], "hours", "median_hours"), "review_score")
+            .select("review_score", "reviews", "avg_hours", "median_hours", "with_comment"))
 
 
 def reviews_after_delivery(spark, base: str, days: int = 7) -> DataFrame:

@@ -4,7 +4,8 @@ Columns are bound by their header name (any order, extra columns ignored)
 and parsed to the declared types with ``try_cast``, so a bad value never
 aborts the load: records with a value that does not parse, or with a
 malformed CSV structure, are rejected with a reason and written to a
-quarantine folder; the others are published as a Parquet table.
+quarantine folder; the others are stored as a Parquet table that
+:func:`marketlens.sources.tables.read_table` finds.
 Quoted fields may hold the delimiter and quotes, and in free-text tables line breaks.
 """
 
@@ -14,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.schemas import RAW_TABLES
-from marketlens.sources.publish import publish
 from marketlens.sources.tables import MissingColumnError
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
@@ -62,7 +62,8 @@ def ingest_csv_table(spark: SparkSession, path: str, table: str, out_root: str,
     options = {"multiLine": str(table in MULTI_LINE_TABLES).lower(), **(options or {})}
     parsed = parse_declared(read_csv_as_text(spark, path, options), table).cache()
     try:
-        publish(parsed.where(F.col("_reject").isNull()).drop("_reject", CORRUPT), out_root, table)
+        (parsed.where(F.col("_reject").isNull()).drop("_reject", CORRUPT)
+         .write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{table}.parquet"))
         (parsed.where(F.col("_reject").isNotNull())
          .select(F.col("_reject").alias("reason"), CORRUPT, *[c for c, _ in RAW_TABLES[table]])
          .write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/{table}"))

@@ -7,7 +7,7 @@ import pytest
 
 from marketlens.session import shared_dir
 from marketlens.sources.csv_ingest import ingest_csv_table
-from marketlens.sources.publish import read_published
+from marketlens.sources.tables import read_table
 from marketlens.sources.tables import MissingColumnError
 
 PAYMENTS_CSV = (
@@ -37,7 +37,7 @@ def test_ingest_binds_by_name_and_quarantines_bad_values(spark):
     counts = ingest_csv_table(spark, f"{root}/payments.csv", "order_payments",
                               f"{root}/out", f"{root}/q").first()
     assert (counts.rows_read, counts.rows_loaded, counts.rows_rejected) == (4, 2, 2)
-    loaded = {r.order_id: r for r in read_published(spark, f"{root}/out", "order_payments").collect()}
+    loaded = {r.order_id: r for r in read_table(spark, f"{root}/out", "order_payments").collect()}
     assert set(loaded) == {"o1", "o3"}
     assert float(loaded["o1"].payment_value) == 10.5 and loaded["o3"].payment_type == "debit, card"
     rejected = spark.read.parquet(f"{root}/q/order_payments").collect()
@@ -50,7 +50,7 @@ def test_ingest_keeps_multiline_quoted_text(spark):
     _write(f"{root}/reviews.csv", REVIEWS_CSV)
     counts = ingest_csv_table(spark, f"{root}/reviews.csv", "order_reviews", f"{root}/out", f"{root}/q").first()
     assert (counts.rows_read, counts.rows_loaded) == (1, 1)
-    r = read_published(spark, f"{root}/out", "order_reviews").first()
+    r = read_table(spark, f"{root}/out", "order_reviews").first()
     assert r.review_comment_message == 'line one\nline two, with "quotes"'
     assert r.review_comment_title is None and r.review_score == 5
 

@@ -3,10 +3,11 @@
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from marketlens.plans import jobs, marts
 from marketlens.session import shared_dir
-from marketlens.sources.publish import read_published, visible_paths
+from marketlens.sources.warehouse import stored_table
 from marketlens.sources.tables import MissingColumnError
 from tests.helpers import data_dir
 
@@ -16,38 +17,37 @@ def _same(a, b):
 
 
 def test_partitioned_sales_write_has_one_folder_per_month(spark):
-    root = shared_dir(spark, "test-partitioned")
+    path = shared_dir(spark, "test-partitioned")
     base = data_dir("odd")
-    first = jobs.sales_mart_partitioned_write(spark, base, root).collect()
-    again = jobs.sales_mart_partitioned_write(spark, base, root).collect()
+    first = jobs.sales_mart_partitioned_write(spark, base, path).collect()
+    again = jobs.sales_mart_partitioned_write(spark, base, path).collect()
     assert sorted(first) == sorted(again)
-    (path,) = visible_paths(spark, root, "sales_by_month")
     months = sorted(d for d in os.listdir(path) if d.startswith("month="))
     assert len(months) == len(first)
     assert sum(r.rows for r in first) == marts.sales(spark, base).count()
 
 
 def test_mart_jobs_replace_tables_on_rerun(spark):
-    root = shared_dir(spark, "test-marts")
+    database = "test_marts"
     base = data_dir("odd")
-    jobs.run_all_marts(spark, base, root)
-    jobs.run_all_marts(spark, base, root)
-    assert _same(read_published(spark, root, "sales"), marts.sales(spark, base))
-    assert _same(read_published(spark, root, "delivery"), marts.delivery(spark, base))
-    counts = {r.table_name: r.rows for r in jobs.business_marts_job(spark, base, root).collect()}
+    jobs.run_all_marts(spark, base, database)
+    jobs.run_all_marts(spark, base, database)
+    assert _same(stored_table(spark, "sales", database), marts.sales(spark, base))
+    assert _same(stored_table(spark, "delivery", database), marts.delivery(spark, base))
+    counts = {r.table_name: r.rows for r in jobs.business_marts_job(spark, base, database).collect()}
     assert counts["state_customers"] == marts.state_customer_counts(spark, base).count()
 
 
 def test_missing_input_fails_before_any_write(spark):
-    root = shared_dir(spark, "test-missing")
+    database = "test_missing"
     with pytest.raises(Exception):
-        jobs.run_sales_job(spark, shared_dir(spark, "no-such-input"), root)
-    with pytest.raises(FileNotFoundError):
-        read_published(spark, root, "sales")
+        jobs.run_sales_job(spark, shared_dir(spark, "no-such-input"), database)
+    with pytest.raises(AnalysisException):
+        stored_table(spark, "sales", database)
 
 
 def test_missing_column_fails(spark):
-    root = shared_dir(spark, "test-missing-col")
+    database = "test_missing_column"
     src = shared_dir(spark, "narrow-input")
     base = data_dir("sf0.001")
     for name in jobs.DELIVERY_INPUTS:
@@ -56,20 +56,20 @@ def test_missing_column_fails(spark):
             df = df.drop("seller_id")
         df.write.parquet(f"{src}/{name}.parquet")
     with pytest.raises(MissingColumnError):
-        jobs.run_delivery_job(spark, src, root)
+        jobs.run_delivery_job(spark, src, database)
 
 
 def test_status_merge_is_idempotent_and_inserts_unknown_orders(spark):
     from marketlens.plans import common, events
     from marketlens.sources.tables import Tables
-    root = shared_dir(spark, "test-merge")
+    database = "test_merge"
     base = data_dir("odd")
-    events.init_current_orders(spark, base, root)
+    events.init_current_orders(spark, base, database)
     ev = common.events(Tables(spark, base))
-    events.merge_order_status(spark, root, ev)
-    once = read_published(spark, root, events.CURRENT_ORDERS)
-    events.merge_order_status(spark, root, ev)
-    twice = read_published(spark, root, events.CURRENT_ORDERS)
+    events.merge_order_status(ev, database)
+    once = stored_table(spark, events.CURRENT_ORDERS, database)
+    events.merge_order_status(ev, database)
+    twice = stored_table(spark, events.CURRENT_ORDERS, database)
     assert _same(once, twice)
     known = common.orders(Tables(spark, base)).select("order_id")
     event_orders = ev.select("order_id").distinct()
@@ -80,10 +80,10 @@ def test_status_merge_is_idempotent_and_inserts_unknown_orders(spark):
 def test_quarantine_and_clean_tables_split_the_orders(spark):
     from marketlens.plans import common, quality
     from marketlens.sources.tables import Tables
-    root = shared_dir(spark, "test-quarantine")
+    database = "test_quarantine"
     base = data_dir("odd")
-    bad = quality.raw_orders_quarantine(spark, base, root)
-    good = read_published(spark, root, "orders_valid")
+    bad = quality.raw_orders_quarantine(spark, base, database)
+    good = stored_table(spark, "orders_valid", database)
     orders = common.orders(Tables(spark, base))
     assert good.count() + bad.count() == orders.count()
     assert good.join(bad, "order_id", "inner").isEmpty()

@@ -1,4 +1,4 @@
-"""Operators and publishing on small hand-built inputs, against brute force."""
+"""Operators on small hand-built inputs, against brute force."""
 
 import datetime as dt
 import random
@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from marketlens.operators.asof import asof_join
 from marketlens.operators.graph import connected_components
 from marketlens.operators.ranking import rank_by_value
-from marketlens.session import shared_dir
-from marketlens.sources.publish import last_meta, publish, read_published, write_overwrite
 
 
 def test_asof_join_latest_at_or_before_with_ties(spark):
@@ -47,35 +45,6 @@ def test_connected_components_on_a_path_a_star_and_singletons(spark):
     assert got["alone"] == "alone"
 
 
-def test_publish_replaces_atomically_and_keeps_marks(spark):
-    root = shared_dir(spark, "test-publish")
-    publish(spark.range(3), root, "t")
-    publish(spark.range(5), root, "t")
-    assert read_published(spark, root, "t").count() == 5
-
-    def stop(_):
-        raise RuntimeError("stopped")
-
-    with pytest.raises(RuntimeError):
-        publish(spark.range(100), root, "t", before_commit=stop)
-    assert read_published(spark, root, "t").count() == 5
-    publish(spark.range(2), root, "t", mode="append", meta={"high_water_mark": "x"})
-    assert read_published(spark, root, "t").count() == 7
-    assert last_meta(spark, root, "t") == {"high_water_mark": "x"}
-    with pytest.raises(FileNotFoundError):
-        read_published(spark, root, "never_written")
-
-
-def test_write_overwrite_through_a_data_source(spark):
-    path = shared_dir(spark, "test-overwrite")
-    write_overwrite(spark.range(4), "parquet", path=path)
-    write_overwrite(spark.range(2), "parquet", path=path)
-    assert spark.read.parquet(path).count() == 2
-    bad = spark.range(1).select(F.raise_error(F.lit("boom")).alias("x"))
-    with pytest.raises(Exception):
-        write_overwrite(bad, "parquet", path=path)
-
-
 def test_long_chain_is_one_component(spark):
     chain = spark.range(1, 700).selectExpr("id u", "id - 1 v")
     nodes = spark.range(702).selectExpr("id node")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.text import canonical_city
 from marketlens.plans import customers, events, jobs, marts
 from marketlens.session import shared_dir
-from marketlens.sources.publish import publish, read_published
+from marketlens.sources.warehouse import replace_table, stored_table
 from tests.helpers import data_dir
 
 T = dt.datetime(2023, 6, 1, 10)
@@ -22,15 +22,15 @@ def test_city_ignores_accents_unicode_form_and_padding(spark):
 
 @pytest.mark.parametrize("turn", [1, -1])
 def test_merge_does_not_depend_on_the_order_of_tied_events(spark, turn):
-    root = shared_dir(spark, "test-tied")
+    database = f"test_tied_{turn % 3}"
     target = spark.createDataFrame([("o1", "created", T, None, None)], "order_id string, order_status string, "
                                    "order_purchase_timestamp timestamp_ntz, status_updated_at timestamp_ntz, "
                                    "status_event_id bigint")
-    publish(target, root, events.CURRENT_ORDERS)
+    replace_table(target, events.CURRENT_ORDERS, database)
     for row in [(1, "o1", "approved", T), (2, "o1", "invoiced", T)][::turn]:
         one = spark.createDataFrame([row], "event_id bigint, order_id string, order_status string, event_time timestamp_ntz")
-        events.merge_order_status(spark, root, one)
-    assert read_published(spark, root, events.CURRENT_ORDERS).first().order_status == "invoiced"
+        events.merge_order_status(one, database)
+    assert stored_table(spark, events.CURRENT_ORDERS, database).first().order_status == "invoiced"
 
 
 def test_states_count_buyer_records_without_orders(spark):
@@ -47,11 +47,11 @@ def test_states_count_buyer_records_without_orders(spark):
 
 
 def test_failed_business_result_replaces_no_table(spark, monkeypatch):
-    root, base = shared_dir(spark, "test-business"), data_dir("sf0.001")
-    jobs.run_business_job(spark, base, root)
-    before = read_published(spark, root, "state_customers").inputFiles()
+    database, base = "test_business", data_dir("sf0.001")
+    jobs.run_business_job(spark, base, database)
+    before = stored_table(spark, "state_customers", database).inputFiles()
     broken = spark.range(1).select(F.raise_error(F.lit("unreadable")).alias("reviews"))
     monkeypatch.setattr(marts, "category_review_counts_of", lambda *tables: broken)
     with pytest.raises(Exception, match="unreadable"):
-        jobs.run_business_job(spark, base, root)
-    assert read_published(spark, root, "state_customers").inputFiles() == before
+        jobs.run_business_job(spark, base, database)
+    assert stored_table(spark, "state_customers", database).inputFiles() == before
