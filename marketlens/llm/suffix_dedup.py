@@ -10,12 +10,14 @@ together:
    mostly share one, so a text falls into short *segments*, one per key.
 2. A bit table over all documents, with two bits for each key, shows which keys
    can't occur twice; their segments stay where they are.
-3. The other segments, each distinct one once, are dealt by key.  A task cuts them
-   into shards and sorts all suffixes of a shard by Larsson-Sadakane refinement.
-   Common prefixes in text order, as Kasai et al. found, then show which strings
-   are equal.  A key that spreads over several shards is settled by binary search
-   of one shard's strings in another's.
-4. Every occurrence of a segment looks up the smallest document of its strings.
+3. Of the other segments, first only the hashes are compared.  Most keys have the same
+   segment wherever they occur, which then belongs to the first document with it.
+4. Where a key has different segments, each distinct one is sent once, by key.  A task
+   cuts them into shards and sorts all suffixes of a shard by Larsson-Sadakane
+   refinement.  Common prefixes in text order, as Kasai et al. found, then show which
+   strings are equal.  A key that spreads over several shards is settled by binary
+   search of one shard's strings in another's.
+5. Every occurrence of a segment looks up the smallest document of its strings.
 """
 
 from __future__ import annotations
@@ -32,10 +34,12 @@ from pyspark.sql.types import StructType
 
 from marketlens.llm.hashing import TextBlock, sliding_min
 from marketlens.llm.rows import ARROW_TYPES, PackedArray, id_type, map_columns, text_blocks, text_partitions
+from marketlens.session import materialize
 
 LENGTH, GRAM = 50, 20
 BITS = 29  # log2 of the bit table's size; a larger corpus moves less text with more
 PIECES = 512
+MIXED_BITS = 27  # the same for the table of keys with different segments
 SHARD_BYTES = 4 << 20
 
 
@@ -228,6 +232,31 @@ def repeated_keys(docs: DataFrame) -> np.ndarray:
     return bits
 
 
+def marked_keys(keys: DataFrame) -> np.ndarray:
+    """A bit for the leading ``MIXED_BITS`` bits of every key in ``keys``."""
+    low = MIXED_BITS - PIECES.bit_length() + 1
+
+    def slots(batches: Iterator[list[list]]) -> Iterator[Sequence]:
+        for (column,) in batches:
+            at = np.unique(np.array(column, np.int64).view(np.uint64) >> np.uint64(64 - MIXED_BITS)).astype(np.int64)
+            parts = np.split((at & ((1 << low) - 1)).astype(np.uint32), np.searchsorted(at, np.arange(1, PIECES) << low))
+            filled = [k for k, p in enumerate(parts) if len(p)]
+            yield [filled, [parts[k].tobytes() for k in filled]]
+
+    def add(batches: Iterator[list[list]]) -> Iterator[Sequence]:
+        found: dict[int, np.ndarray] = {}
+        for pieces, packed in batches:
+            for piece, body in zip(pieces, packed):
+                found.setdefault(piece, np.zeros(1 << low, bool))[np.frombuffer(body, np.uint32)] = True
+        yield [list(found), [np.packbits(s, bitorder="little").tobytes() for s in found.values()]]
+
+    schema = "piece int, body binary"
+    bits = np.zeros((PIECES, 1 << (low - 3)), np.uint8)
+    for r in map_columns(map_columns(keys, schema, slots).repartition(PIECES, "piece"), schema, add).collect():
+        bits[r["piece"]] = np.frombuffer(r["body"], np.uint8)
+    return bits.ravel()
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep_text: bool = True,
                    others: Sequence[str] = ()) -> DataFrame:
     """Remove repeated strings from every whole text.
@@ -244,27 +273,42 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     known = source.select("doc_id", "mark", "text").where("doc_id IS NOT NULL AND octet_length(text) >= " + str(LENGTH))
     bits = docs.sparkSession.sparkContext.broadcast(PackedArray(repeated_keys(known)))
 
-    def cut(batches: Iterator[list[list]], bodies: bool) -> Iterator[Sequence]:
-        sent = np.zeros(0, np.int64)
+    def segments(batches: Iterator[list[list]]) -> Iterator[tuple[Segments, np.ndarray, np.ndarray]]:
         for batch in batches:
             for keys, marks, texts in text_blocks(batch, text=2):
                 s = Segments(texts)
                 s.keep(bits.value.values)
-                ids = np.array(keys, np.int64)[s.text]
-                if bodies:  # each distinct segment with its first and last document; a task sends its bytes once
-                    names = s.names()
-                    turn = np.lexsort((ids, names, s.key))
-                    new = np.diff(s.key[turn]).astype(bool) | np.diff(names[turn]).astype(bool)
-                    begin = np.flatnonzero(np.concatenate([[True], new])) if len(turn) else turn
-                    last = ids[turn[np.append(begin[1:], len(turn)) - 1]] if len(turn) else ids
-                    s.take(turn[begin])
-                    names = names[turn[begin]]
-                    again = np.isin(names, sent)
-                    sent = np.concatenate([sent, names[~again]])
-                    yield [s.key.view(np.int64), names, ids[turn[begin]], last, s.bodies(again)]
-                else:
-                    yield [s.names(), ids, np.array(marks, np.int64)[s.text],
-                           s.start - s.block.starts[s.text]]
+                yield s, np.array(keys, np.int64)[s.text], np.array(marks, np.int64)[s.text]
+
+    def distinct(s: Segments, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Reduces ``s`` to its distinct segments; their names, first and last documents."""
+        names = s.names()
+        turn = np.lexsort((ids, names, s.key))
+        if not len(turn):
+            return names, ids, ids
+        begin = np.flatnonzero(np.concatenate([[True], np.diff(s.key[turn]).astype(bool) | np.diff(names[turn]).astype(bool)]))
+        s.take(turn[begin])
+        return names[turn[begin]], ids[turn[begin]], ids[turn[np.append(begin[1:], len(turn)) - 1]]
+
+    def name(batches: Iterator[list[list]]) -> Iterator[Sequence]:
+        for s, ids, _ in segments(batches):
+            names, first, last = distinct(s, ids)
+            yield [s.key.view(np.int64), names, first, last]
+
+    def place(batches: Iterator[list[list]]) -> Iterator[Sequence]:
+        for s, ids, marks in segments(batches):
+            yield [s.names(), ids, marks, s.start - s.block.starts[s.text], s.strings + LENGTH - 1]
+
+    def send(batches: Iterator[list[list]]) -> Iterator[Sequence]:
+        sent = np.zeros(0, np.int64)
+        for s, ids, _ in segments(batches):
+            slot = (s.key >> np.uint64(64 - MIXED_BITS)).astype(np.int64)
+            kept = np.flatnonzero((mixed.value.values[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1)
+            s.take(kept)
+            names, first, last = distinct(s, ids[kept])
+            again = np.isin(names, sent)  # a task sends the bytes of a segment once
+            sent = np.concatenate([sent, names[~again]])
+            yield [s.key.view(np.int64), names, first, last, s.bodies(again)]
 
     def claim(batches: Iterator[list[list]]) -> Iterator[Sequence]:
         columns = [[], [], [], [], []]
@@ -293,13 +337,19 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         column.append(value)
         yield out
 
-    distinct = map_columns(known, "key bigint, name bigint, first bigint, last bigint, body binary",
-                           lambda b: cut(b, True)).repartition(2 * text_partitions(docs), "key")
-    claims = map_columns(distinct, "name bigint, begin bigint, end bigint, owner bigint", claim)
-    places = map_columns(known, "name bigint, doc_id bigint, mark int, start int", lambda b: cut(b, False))
+    keys = materialize(
+        map_columns(known, "key bigint, name bigint, first bigint, last bigint", name).groupBy("key")
+        .agg(F.min("name").alias("name"), F.max("name").alias("other"), F.min("first").alias("owner"), F.max("last").alias("last"))
+        .where("owner < last"), "segment-keys")
+    mixed = docs.sparkSession.sparkContext.broadcast(PackedArray(marked_keys(keys.where("name <> other").select("key"))))
+    bodies = map_columns(known, "key bigint, name bigint, first bigint, last bigint, body binary", send)
+    claims = (map_columns(bodies.repartition(2 * text_partitions(docs), "key"),
+                          "name bigint, begin bigint, end bigint, owner bigint", claim)
+              .unionByName(keys.where("name = other").select("name", F.lit(0).alias("begin"), F.lit(None).alias("end"), "owner")))
+    places = map_columns(known, "name bigint, doc_id bigint, mark int, start int, size int", place)
     spans = (places.join(claims, "name").where("doc_id > owner")
              .groupBy("doc_id", "mark").agg(F.collect_list(F.struct(
-                 (F.col("start") + F.col("begin")).alias("a"), (F.col("start") + F.col("end")).alias("b"))).alias("s"))
+                 (F.col("start") + F.col("begin")).alias("a"), (F.col("start") + F.coalesce("end", "size")).alias("b"))).alias("s"))
              .select("doc_id", "mark", F.col("s.a").alias("begins"), F.col("s.b").alias("ends")))
 
     schema = StructType.fromDDL("doc_id " + id_type(source) + ", n_bytes bigint, n_removed bigint, n_spans bigint, "
