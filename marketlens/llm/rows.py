@@ -63,7 +63,7 @@ def map_columns(df: DataFrame, schema: str,
     return df.mapInArrow(batches, schema)
 
 
-def text_blocks(columns: Sequence[list], text: int, limit: int = 2 << 20) -> Iterator[list[list]]:
+def text_blocks(columns: Sequence[list], text: int, limit: int = 1 << 20) -> Iterator[list[list]]:
     """Cut a batch into runs of rows with about ``limit`` characters of text, so
     that arrays over a run's bytes stay small.  A longer text is a run of its own."""
     begin = size = 0

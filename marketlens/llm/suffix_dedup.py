@@ -8,8 +8,7 @@ together:
 1. Each string of ``LENGTH`` bytes is filed under the smallest hash among its inner
    substrings of ``GRAM`` bytes.  Equal strings have equal keys, and neighbours
    mostly share one, so a text falls into short *segments*, one per key.
-2. A bit table over all documents, with two bits for each key, shows which keys
-   can't occur twice; their segments stay where they are.
+2. A bit table over all documents shows which keys can't occur twice; their segments stay where they are.
 3. Of the other segments, first only the hashes are compared.  Most keys have the same
    segment wherever they occur, which then belongs to the first document with it.
 4. Where a key has different segments, each distinct one is sent once, by key.  A task
@@ -172,16 +171,14 @@ class Segments:
         self.strings = np.diff(begin, append=len(at))
         self.key, self.text, self.start = key[begin], text[begin], at[begin]
 
-    def slots(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each key's two places in the bit table, one in either half."""
-        half = 1 << (BITS - 1)
-        return ((self.key >> np.uint64(65 - BITS)).astype(np.int64),
-                half + (self.key & np.uint64(half - 1)).astype(np.int64))
+    def slots(self) -> np.ndarray:
+        """Each key's place in the bit table."""
+        return (self.key >> np.uint64(64 - BITS)).astype(np.int64)
 
     def keep(self, bits: np.ndarray) -> None:
         """Drop the segments whose keys ``bits`` rules out."""
-        seen = np.logical_and(*((bits[s >> 3] >> (s & 7).astype(np.uint8)) & 1 > 0 for s in self.slots()))
-        self.take(np.flatnonzero(seen))
+        slot = self.slots()
+        self.take(np.flatnonzero((bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1))
 
     def take(self, chosen: np.ndarray) -> None:
         self.strings, self.key, self.text, self.start = (
@@ -207,7 +204,7 @@ def repeated_keys(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for _, _, texts in text_blocks(batch, text=2):
                 s = Segments(texts)
-                pairs = np.unique(np.concatenate([slot << 32 | s.text for slot in s.slots()])) >> 32
+                pairs = np.unique(s.slots() << 32 | s.text) >> 32
                 cuts = np.searchsorted(pairs, np.arange(1, PIECES) << low)
                 parts = np.split((pairs & ((1 << low) - 1)).astype(np.uint32), cuts)
                 yield [range(PIECES), [zlib.compress(np.diff(p, prepend=np.uint32(0)).tobytes(), 1) for p in parts]]
@@ -293,7 +290,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def name(batches: Iterator[list[list]]) -> Iterator[Sequence]:
         for s, ids, _ in segments(batches):
             names, first, last = distinct(s, ids)
-            yield [s.key.view(np.int64), names, first, last]
+            yield [s.key.view(np.int64), names, first, last - first]
 
     def place(batches: Iterator[list[list]]) -> Iterator[Sequence]:
         for s, ids, marks in segments(batches):
@@ -338,8 +335,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         yield out
 
     keys = materialize(
-        map_columns(known, "key bigint, name bigint, first bigint, last bigint", name).groupBy("key")
-        .agg(F.min("name").alias("name"), F.max("name").alias("other"), F.min("first").alias("owner"), F.max("last").alias("last"))
+        map_columns(known, "key bigint, name bigint, first bigint, further bigint", name).groupBy("key")
+        .agg(F.min("name").alias("name"), F.max("name").alias("other"), F.min("first").alias("owner"), F.max(F.col("first") + F.col("further")).alias("last"))
         .where("owner < last"), "segment-keys")
     mixed = docs.sparkSession.sparkContext.broadcast(PackedArray(marked_keys(keys.where("name <> other").select("key"))))
     bodies = map_columns(known, "key bigint, name bigint, first bigint, last bigint, body binary", send)
