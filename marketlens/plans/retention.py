@@ -28,7 +28,8 @@ def expired_buyers(buyers: DataFrame, orders: DataFrame, days: int = KEEP_DAYS)
 def _store(df: DataFrame, name: str, database: str | None) -> None:
     """Overwrite a table in place.  Other jobs keep the earlier files of a table for queries
     that still read them; these must not outlive the run."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(full_name(database, name))
+    home = df.sparkSession.catalog.getDatabase(database or DATABASE).locationUri
+    df.write.mode("overwrite").format("parquet").option("path", f"{home}/{name}").saveAsTable(full_name(database, name))
 
 
 def personal_data_retention_job(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
