@@ -3,8 +3,10 @@
 A substring of ``K`` bytes is a closed syncmer when the smallest hash among its
 inner substrings of ``S`` bytes belongs to the first or the last of them.  That
 depends on the substring alone and not on its surroundings, so an edit changes
-only the anchors that it touches.  A fingerprint keeps the ``ANCHORS`` anchors
-with the smallest hashes, each with its position, as fixed-width hexadecimal.
+only the anchors that it touches.  An anchor that occurs again in a text counts
+again: its hash also takes in how often it occurred before.  A fingerprint keeps
+the ``ANCHORS`` anchors with the smallest hashes, each with its position, as
+fixed-width hexadecimal.
 
 Two fingerprints are compared by the anchors that both should hold: those up to
 the smaller of their largest hashes.  Anchors match when the hashes are equal
@@ -24,44 +26,50 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.hashing import TextBlock, sliding_min
+from marketlens.llm.hashing import TextBlock, mix, sliding_min
 from marketlens.llm.rows import id_type, map_columns, pick, text_blocks, text_partitions
 
-K, S = 12, 4
+K, S = 10, 5
 ANCHORS = 64
-FEW = 4
 HASH_DIGITS, PLACE_DIGITS = 8, 8
 
 
+def _occurrences(names: np.ndarray, document: np.ndarray) -> np.ndarray:
+    """How often each name occurred before in its document."""
+    order = np.lexsort((names, document))
+    same = (np.diff(names[order], prepend=0) == 0) & (np.diff(document[order], prepend=-1) == 0)
+    at = np.arange(len(names))
+    out = np.empty(len(names), np.int64)
+    out[order] = at - np.maximum.accumulate(np.where(same, 0, at))
+    return out
+
+
 def fingerprints(texts: Sequence[str | None]) -> list[str]:
-    """The fingerprint of each text.  A short text with fewer than ``FEW``
-    syncmers is anchored at every byte instead, by the ``S`` bytes from there on
-    (or its end); an empty or NULL text has no anchor."""
+    """The fingerprint of each text.  A text shorter than ``K`` bytes has itself as
+    its only anchor; an empty or NULL text has none."""
     block = TextBlock(texts)
     inner = block.grams(S)
     least = sliding_min(inner, K - S + 1)
-    edge = (inner[:len(least)] == least) | (inner[K - S:][:len(least)] == least)
-    places = np.flatnonzero(edge)
-    names = (block.hashes(places, places + K) >> np.uint64(32)).astype(np.int64)
-    first = np.searchsorted(places, block.starts)
-    last = np.searchsorted(places, np.maximum(block.ends - K + 1, block.starts))
+    places = np.flatnonzero((inner[:len(least)] == least) | (inner[K - S:][:len(least)] == least))
+    document = np.searchsorted(block.ends, places)
+    whole = places + K <= block.ends[document]
+    short = np.flatnonzero((block.sizes > 0) & (block.sizes < K))
+    document = np.concatenate([document[whole], short])
+    places = np.concatenate([places[whole], block.starts[short]])
+    order = np.argsort(document, kind="stable")
+    document, places = document[order], places[order]
+    names = block.hashes(places, np.minimum(places + K, block.ends[document]))
+    names = mix(names + _occurrences(names, document).astype(np.uint64)) >> np.uint64(32)
+    cuts = np.searchsorted(document, np.arange(len(texts) + 1))
     out = []
-    for k in range(len(texts)):
-        start, end = block.starts[k], block.ends[k]
-        at, name = places[first[k]:last[k]], names[first[k]:last[k]]
-        if len(at) < FEW and end > start:
-            at = np.arange(start, max(start + 1, end - S + 1))
-            name = (block.hashes(at, np.minimum(at + S, end)) >> np.uint64(32)).astype(np.int64)
-        kept: dict[int, int] = {}
-        if len(name) > 4 * ANCHORS:  # a repeated anchor counts once, at its first place
-            cut = np.partition(name, 4 * ANCHORS)[4 * ANCHORS]
-            if len(np.unique(name[name <= cut])) >= ANCHORS:
-                at, name = at[name <= cut], name[name <= cut]
-        for i in np.argsort(name, kind="stable"):
-            kept.setdefault(int(name[i]), int(at[i] - start))
-            if len(kept) == ANCHORS:
-                break
-        out.append("".join(f"{h:0{HASH_DIGITS}x}{p:0{PLACE_DIGITS}x}" for h, p in kept.items()))
+    for start, a, b in zip(block.starts, cuts, cuts[1:]):
+        at, name = places[a:b] - start, names[a:b]
+        if len(name) > 4 * ANCHORS:
+            few = np.sort(np.argpartition(name, 2 * ANCHORS)[:2 * ANCHORS])
+            at, name = at[few], name[few]
+        name, first = np.unique(name, return_index=True)
+        out.append("".join(f"{h:0{HASH_DIGITS}x}{p:0{PLACE_DIGITS}x}"
+                           for h, p in zip(name[:ANCHORS].tolist(), at[first[:ANCHORS]].tolist())))
     return out
 
 
@@ -99,7 +107,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     Returns ``part, follows, doc_id, text`` sorted within partitions.  The first
     row of each range is copied to the range before it with ``follows`` set (the
     very first row to the last range), so a task finds every row's successor
-    among its own rows.
+    among its own rows.  Rows without an id come last.
     """
     parts = text_partitions(docs)
     cuts = docs.select(F.col("doc_id").cast("double").alias("doc_id")).approxQuantile(
@@ -111,11 +119,12 @@ def with_next(docs: DataFrame) -> DataFrame:
                      "doc_id", "text"))
     heads = [(r["part"], r["head"]) for r in
              keyed.groupBy("part").agg(F.max("doc_id").alias("head")).orderBy("part").collect()]
-    target = {head: heads[k - 1][0] for k, (_, head) in enumerate(heads) if head is not None}
-    if target:
-        moves = docs.sparkSession.createDataFrame(list(target.items()), f"doc_id {id_type(docs)}, part int")
-        copies = docs.join(F.broadcast(moves), "doc_id").select(
-            "part", F.lit(True).alias("follows"), "doc_id", "text")
+    if heads:
+        moves = docs.sparkSession.createDataFrame(
+            [(head, heads[k - 1][0]) for k, (_, head) in enumerate(heads)], f"head {id_type(docs)}, part int")
+        copies = (docs.join(F.broadcast(moves), F.col("doc_id").eqNullSafe(F.col("head"))).groupBy("part", "head")
+                  .agg(F.min(F.coalesce("text", F.lit(""))).alias("text"))
+                  .select("part", F.lit(True).alias("follows"), F.col("head").alias("doc_id"), "text"))
         keyed = keyed.unionByName(copies)
     return keyed.repartition(parts, "part").sortWithinPartitions(
         "part", "follows", F.desc_nulls_last("doc_id"), "text")
@@ -126,9 +135,10 @@ def fingerprint_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     The copy's last third of characters (rounded down) is replaced by as many
     from the start of the next document, by falling id; after the last document
-    comes the first.  Returns ``doc_id, n_chars, edited_sha256, fingerprint,
+    comes the first.  Ids are whole numbers.  Returns ``doc_id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint, near_edited, near_next``.  A NULL text is empty; rows
-    that share an id follow one another by text; a single document is followed
+    that share an id follow one another by text, rows without an id come after
+    all others; a single document is followed
     by itself.
     """
     def run(batches: Iterator[list[list]]) -> Iterator[Sequence]:
