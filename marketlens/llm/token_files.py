@@ -40,6 +40,7 @@ ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("check", "<u4")])
 WORDS_KEPT = 1_000_000
 # the split of byte-level vocabularies: contractions, words, numbers, signs, white space
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+NO_ID = -(1 << 63)  # stands for a missing document id in files and manifests
 MANIFEST = "file string, first_id bigint, documents bigint, tokens bigint, width int"
 
 
@@ -109,7 +110,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, doc_
 
     ``tokenizer`` is the path of a byte-level BPE file on every machine.  Each
     document ends with ``end_id``; a NULL text is that id alone.  Rows are
-    range-partitioned by document id, one file per partition.  Returns the
+    range-partitioned by document id, a whole number, one file per partition;
+    rows without an id come first, and rows that share one are ordered by text.  Returns the
     manifest, itself stored: a retried task writes a file under a new name, and
     the manifest names only the file of the attempt that counted.
     """
@@ -143,9 +145,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, doc_
             yield pd.DataFrame([(name, ids[0], len(ids), tokens, encoder.width)],
                                columns=["file", "first_id", "documents", "tokens", "width"])
 
-    rows = pick(docs, doc_id=doc_id, text=text)
+    rows = pick(docs, doc_id=doc_id, text=text).withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
     ordered = (rows.repartitionByRange(text_partitions(rows), "doc_id")
-               .sortWithinPartitions("doc_id"))
+               .sortWithinPartitions("doc_id", "text"))
     return materialize(ordered.mapInPandas(run, MANIFEST), "token-manifest")
 
 
@@ -194,7 +196,7 @@ def read_tokens(manifest: DataFrame, doc_ids: Iterable[int] | None = None,
     Returns ``doc_id, start`` (ids of all documents before it), ``n_tokens,
     ids_crc32`` (of the ids as little-endian unsigned 32-bit integers) and,
     with ``keep_ids``, ``ids``.  A document id written several times comes back
-    as often.  One task reads one file.
+    as often, and documents without an id only with all others.  One task reads one file.
     """
     wanted = None if doc_ids is None else np.array(sorted(set(doc_ids)), np.int64)
 
@@ -217,7 +219,8 @@ def read_tokens(manifest: DataFrame, doc_ids: Iterable[int] | None = None,
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint" + ", ids array<int>" * keep_ids
     before = Window.orderBy("first_id", "file").rowsBetween(Window.unboundedPreceding, -1)
     files = manifest.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
-    return files.repartition(max(1, manifest.count()), "file").mapInPandas(run, schema)
+    found = files.repartition(max(1, manifest.count()), "file").mapInPandas(run, schema)
+    return found.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def token_folder(spark: SparkSession) -> str:
