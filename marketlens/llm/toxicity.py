@@ -2,9 +2,11 @@
 
 Labels mark whole documents, so tokens are labelled first: a word, or the
 beginning of a word, that turns up in toxic documents far more often than chance
-allows is a cue, and its tokens in toxic documents count as toxic.  The field
-then learns a weight for every word and word beginning and how strongly toxic
-tokens attract each other.  Forward-backward marginals give each token's
+allows is a cue, and its tokens in toxic documents count as toxic.  From these
+the field learns a weight for every word and word beginning.  Then it learns from
+the documents' own labels, which say that a toxic one has at least one toxic token
+and a clean one has none: that finds insults too rare to be cues, and how strongly
+toxic tokens attract each other.  Forward-backward marginals give each token's
 probability; a document's score is the probability that any token is toxic.
 """
 
@@ -24,7 +26,9 @@ MAX_LABELLED = 2_500
 STEMS = (4, 5, 6)  # bytes of the word beginnings that are features
 SLOTS = 1 << 20
 CHANCE = 0.3  # expected number of false cues
-STEPS, RATE = 15, 1.0
+CUE_STEPS, LABEL_STEPS, RATE = 15, 15, 1.0
+ENTER_RATE = 0.1  # three numbers for all texts move more slowly than words' weights
+PENALTY = 0.1  # pulls weights to 0
 SPAN = 0.5  # marginal from which a token belongs to a toxic span
 
 
@@ -81,20 +85,57 @@ class SpanField:
     weights: np.ndarray = field(default_factory=lambda: np.zeros(SLOTS, np.float32))
     enter: np.ndarray = field(default_factory=lambda: np.array([0.01, 0.01, 0.3]))
 
-    def marginals(self, tokens: Tokens) -> np.ndarray:
-        """Probability that each token is toxic, given its whole text."""
-        if not len(tokens.starts):
-            return np.zeros(0)
+    def _passes(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Weights of each step between states, and the forward and backward vectors."""
         odds = np.exp(np.clip(self.weights[tokens.slots].sum(1), -30, 30))
         toxic = np.where(tokens.first[:, None], self.enter[0], self.enter[1:])
         m = np.stack([1 - toxic, toxic * odds[:, None]], 2)
         m /= m.sum((1, 2), keepdims=True)
-        forward = _states(m)
         back = np.ones((len(m), 2))
         if len(m) > 1:
             back[:-1] = _states(m[:0:-1].transpose(0, 2, 1))[::-1]
-        both = forward * back
-        return both[:, 1] / both.sum(1)
+        return m, _states(m), back
+
+    def marginals(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Probability that each token is toxic, given its whole text, and that each
+        text has no toxic token."""
+        if not len(tokens.starts):
+            return np.zeros(0), np.ones(len(tokens.counts))
+        m, forward, back = self._passes(tokens)
+        return _toxic(forward, back), _clean(m, back, tokens)
+
+    def learn_steps(self, tokens: Tokens, toxic: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Move ``enter`` towards the documents' labels.  Returns how far each token's
+        probability is from what the labels make of it."""
+        m, forward, back = self._passes(tokens)
+        p, clean = _toxic(forward, back), _clean(m, back, tokens)
+        some = np.maximum(1 - clean, 1e-9)
+        # a toxic text's paths with a toxic token gain what the path without one loses
+        gain = np.where(toxic > 0, clean / some, -1.0)[tokens.document]
+        before = np.concatenate([np.ones((1, 2)), forward[:-1]])
+        pairs = before[:, :, None] * m * back[:, None, :]
+        pairs /= pairs.sum((1, 2), keepdims=True)
+        missing = np.where(toxic > 0, -clean / some, 1.0)[tokens.document]
+        pairs *= gain[:, None, None]
+        pairs[:, 0, 0] += np.where(tokens.first, 0, missing)
+        after = [pairs[tokens.first].sum((0, 1)), *pairs[~tokens.first].sum(0)]
+        after[0][0] += missing[tokens.first].sum()
+        slope = np.array([a[1] * (1 - e) - a[0] * e for a, e in zip(after, self.enter)])
+        size += slope ** 2
+        odds = np.log(self.enter / (1 - self.enter)) + ENTER_RATE * slope / np.sqrt(size + 1e-6)
+        self.enter = 1 / (1 + np.exp(-np.clip(odds, -12, 4)))
+        return gain * p
+
+
+def _toxic(forward: np.ndarray, back: np.ndarray) -> np.ndarray:
+    both = forward * back
+    return both[:, 1] / both.sum(1)
+
+
+def _clean(m: np.ndarray, back: np.ndarray, tokens: Tokens) -> np.ndarray:
+    """Probability of each text's path without a toxic token."""
+    stay, leave = m[:, 0, 0] * back[:, 0], m[:, 0, 1] * back[:, 1]
+    return np.exp(-np.bincount(tokens.document, np.log1p(leave / stay), len(tokens.counts)))
 
 
 def _cues(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
@@ -134,10 +175,11 @@ def fit(texts: Sequence[str | None], toxic: np.ndarray) -> SpanField:
     after = np.where(tokens.first, 0, 1 + np.roll(label, 1).astype(int))
     model.enter = (np.bincount(after, label, 3) + 0.01) / (np.bincount(after, minlength=3) + 1.0)
     slots = tokens.slots.ravel()
-    size = np.zeros(SLOTS)
-    for _ in range(STEPS):
-        error = label - model.marginals(tokens)
-        slope = np.bincount(slots, np.repeat(error, tokens.slots.shape[1]), SLOTS) - 0.001 * model.weights
+    size, enter_size = np.zeros(SLOTS), np.zeros(3)
+    for step in range(CUE_STEPS + LABEL_STEPS):
+        error = (label - model.marginals(tokens)[0] if step < CUE_STEPS
+                 else model.learn_steps(tokens, toxic, enter_size))
+        slope = np.bincount(slots, np.repeat(error, tokens.slots.shape[1]), SLOTS) - PENALTY * model.weights
         size += slope ** 2
         model.weights += (RATE * slope / np.sqrt(size + 1e-6)).astype(np.float32) * (np.abs(slope) > 1e-3)
     return model
@@ -170,8 +212,7 @@ def tag_documents(docs: DataFrame, model: SpanField, doc_id: str = "doc_id", tex
         for batch in batches:
             for keys, texts in text_blocks(batch, text=1):
                 tokens = Tokens(texts)
-                p = shared.value.marginals(tokens)
-                clean = np.bincount(tokens.document, np.log1p(-np.minimum(p, 1 - 1e-12)), len(keys))
+                p, clean = shared.value.marginals(tokens)
                 starts: list[list[int]] = [[] for _ in keys]
                 ends: list[list[int]] = [[] for _ in keys]
                 joined = -1
@@ -186,7 +227,7 @@ def tag_documents(docs: DataFrame, model: SpanField, doc_id: str = "doc_id", tex
                         starts[k].append(a)
                         ends[k].append(b)
                     joined = t
-                yield [keys, 1 - np.exp(clean), starts, ends]
+                yield [keys, 1 - clean, starts, ends]
 
     source = pick(docs, doc_id=doc_id, text=text)
     schema = f"doc_id {id_type(source)}, score double, starts array<int>, ends array<int>"
