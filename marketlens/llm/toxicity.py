@@ -112,13 +112,15 @@ class SpanField:
         some = np.maximum(1 - clean, 1e-9)
         # a toxic text's paths with a toxic token gain what the path without one loses
         gain = np.where(toxic > 0, clean / some, -1.0)[tokens.document]
-        before = np.concatenate([np.ones((1, 2)), forward[:-1]])
-        pairs = before[:, :, None] * m * back[:, None, :]
+        pairs = m  # reused in place: these are the largest arrays of the training
+        pairs[1:] *= forward[:-1, :, None]
+        pairs *= back[:, None, :]
         pairs /= pairs.sum((1, 2), keepdims=True)
         missing = np.where(toxic > 0, -clean / some, 1.0)[tokens.document]
         pairs *= gain[:, None, None]
         pairs[:, 0, 0] += np.where(tokens.first, 0, missing)
-        after = [pairs[tokens.first].sum((0, 1)), *pairs[~tokens.first].sum(0)]
+        begin = pairs[tokens.first].sum(0)
+        after = [begin.sum(0), *(pairs.sum(0) - begin)]
         after[0][0] += missing[tokens.first].sum()
         slope = np.array([a[1] * (1 - e) - a[0] * e for a, e in zip(after, self.enter)])
         size += slope ** 2
@@ -174,12 +176,13 @@ def fit(texts: Sequence[str | None], toxic: np.ndarray) -> SpanField:
     label = (_cues(tokens, toxic)[tokens.slots].any(1) & (toxic[tokens.document] > 0)).astype(float)
     after = np.where(tokens.first, 0, 1 + np.roll(label, 1).astype(int))
     model.enter = (np.bincount(after, label, 3) + 0.01) / (np.bincount(after, minlength=3) + 1.0)
-    slots = tokens.slots.ravel()
     size, enter_size = np.zeros(SLOTS), np.zeros(3)
     for step in range(CUE_STEPS + LABEL_STEPS):
         error = (label - model.marginals(tokens)[0] if step < CUE_STEPS
                  else model.learn_steps(tokens, toxic, enter_size))
-        slope = np.bincount(slots, np.repeat(error, tokens.slots.shape[1]), SLOTS) - PENALTY * model.weights
+        slope = -PENALTY * model.weights.astype(float)
+        for column in tokens.slots.T:
+            slope += np.bincount(column, error, SLOTS)
         size += slope ** 2
         model.weights += (RATE * slope / np.sqrt(size + 1e-6)).astype(np.float32) * (np.abs(slope) > 1e-3)
     return model
