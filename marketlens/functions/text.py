@@ -1,7 +1,7 @@
 """Text clean-up for free-typed names and review texts.
 
 Accent removal runs inside the JVM: a ``translate`` table maps every
-precomposed Latin letter with diacritics to its base letter, and combining
+precomposed letter with diacritics to its base letter, and combining
 marks (decomposed input) are deleted by a regular expression.  The table is
 derived from the Unicode database at import time.  Unicode NFC composition has
 no built-in Spark function, so :func:`nfc` is an Arrow-batched pandas UDF.
@@ -18,15 +18,14 @@ from pyspark.sql import functions as F
 
 
 def _accent_table() -> tuple[str, str]:
-    """Precomposed letters of the Latin blocks (Latin-1 Supplement, Extended-A/B and
-    Extended Additional) whose canonical decomposition is one ASCII letter plus marks."""
+    """Precomposed letters of all scripts that are one other letter plus marks, and those letters."""
     src, dst = [], []
-    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
+    for code in range(0x00C0, 0x10000):
         ch = chr(code)
-        base = unicodedata.normalize("NFD", ch)[0]
-        if base != ch and base.isascii() and base.isalpha():
+        base = [c for c in unicodedata.normalize("NFD", ch) if not unicodedata.category(c).startswith("M")]
+        if ch.isalpha() and len(base) == 1 and base != [ch]:
             src.append(ch)
-            dst.append(base)
+            dst += base
     return "".join(src), "".join(dst)
 
 
@@ -52,7 +51,7 @@ def nfc(c) -> Column:
 
 
 def strip_accents(c) -> Column:
-    """Remove diacritics from Latin letters, composed or decomposed."""
+    """Remove diacritics from letters of any script, composed or decomposed."""
     return F.translate(F.regexp_replace(_col(c), r"\p{M}+", ""), ACCENTED, UNACCENTED)
 
 

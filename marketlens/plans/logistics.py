@@ -16,8 +16,10 @@ from marketlens.functions.calendar import calendar_days, epoch_micros, hours_bet
 from marketlens.functions.geo import haversine_km
 from marketlens.functions.text import tidy_state
 from marketlens.operators.geo import zip_locations
+from marketlens.operators.nearest import nearest_sites
 from marketlens.plans import common
 from marketlens.plans.common import CANCELED_STATUSES
+from marketlens.session import materialize
 from marketlens.sources.tables import Tables
 
 
@@ -175,6 +177,16 @@ def buyer_seller_distance(spark, base: str) -> DataFrame:
                        "delivery_days")
 
 
+def nearest_sellers_by_zip(spark, base: str, sellers: int = 5) -> DataFrame:
+    """The sellers nearest to each zip prefix, to show buyers what ships from close by."""
+    t = Tables(spark, base)
+    places = materialize(zip_locations(t.zip_geo), "zip-locations")
+    sites = (t.merchants.select("seller_id", F.col("seller_zip_code_prefix").alias("zip_prefix"))
+             .join(places, "zip_prefix").select(F.col("seller_id").alias("site"), "lat", "lng"))
+    return (nearest_sites(places.withColumnRenamed("zip_prefix", "place"), sites, sellers)
+            .withColumnsRenamed({"place": "zip_prefix", "site": "seller_id"}))
+
+
 def orders_without_payment(spark, base: str) -> DataFrame:
     """Orders with no payment row at all (an anti join)."""
     t = Tables(spark, base)
@@ -283,7 +295,7 @@ SELECT state, count(*) AS lines, count(*) FILTER (WHERE state = s_state) AS same
 FROM x WHERE state IS NOT NULL GROUP BY 1
 """
 
-BUYER_SELLER_DISTANCE_SQL = _DISTINCT + """
+_LOCATED = _DISTINCT + """
 , pts AS (SELECT DISTINCT * FROM zip_geo),
   ranked AS (SELECT geolocation_zip_code_prefix AS z,
                     geolocation_lat AS lat, geolocation_lng AS lng,
@@ -294,6 +306,9 @@ BUYER_SELLER_DISTANCE_SQL = _DISTINCT + """
                     max(lng) FILTER (WHERE rlng = ceil(n / 2.0)) AS mlng FROM ranked GROUP BY z),
   loc AS (SELECT r.z, avg(r.lat) AS lat, avg(r.lng) AS lng FROM ranked r JOIN med USING (z)
           WHERE abs(r.lat - med.mlat) <= 1 AND abs(r.lng - med.mlng) <= 1 GROUP BY r.z)
+"""
+
+BUYER_SELLER_DISTANCE_SQL = _LOCATED + """
 SELECT l.order_id, l.order_item_id,
        2 * 6371 * asin(least(1, sqrt(pow(sin(radians(bl.lat - sl.lat) / 2), 2)
            + cos(radians(sl.lat)) * cos(radians(bl.lat)) * pow(sin(radians(bl.lng - sl.lng) / 2), 2)))) AS distance_km,
@@ -302,6 +317,16 @@ FROM l JOIN o USING (order_id) JOIN b USING (customer_id) JOIN merchants m ON l.
 JOIN loc bl ON b.customer_zip_code_prefix = bl.z JOIN loc sl ON m.seller_zip_code_prefix = sl.z
 """
 
+NEAREST_SELLERS_BY_ZIP_SQL = _LOCATED + """
+, pairs AS (SELECT p.z AS zip_prefix, m.seller_id,
+                   2 * 6371 * asin(least(1, sqrt(pow(sin(radians(p.lat - s.lat) / 2), 2)
+                       + cos(radians(s.lat)) * cos(radians(p.lat)) * pow(sin(radians(p.lng - s.lng) / 2), 2)))) AS distance_km
+            FROM merchants m JOIN loc s ON m.seller_zip_code_prefix = s.z, loc p)
+SELECT zip_prefix, CAST(row_number() OVER (PARTITION BY zip_prefix ORDER BY distance_km, seller_id) AS INT) AS rank,
+       seller_id, distance_km
+FROM pairs QUALIFY rank <= 5
+"""
+
 ORDERS_WITHOUT_PAYMENT_SQL = _DISTINCT + """
 SELECT order_id, order_status, order_purchase_timestamp FROM o
 WHERE order_id NOT IN (SELECT order_id FROM order_payments)

@@ -20,6 +20,12 @@ def test_fold_name_ignores_case_accents_unicode_form_and_padding(spark):
     assert got == ["rio de janeiro", "rio de janeiro", None]
 
 
+def test_fold_name_treats_both_unicode_forms_alike_in_every_script(spark):
+    names = ["Йошкар-Ола", "Άργος", "Đà Nẵng", "São Paulo"]
+    df = spark.createDataFrame([(n, unicodedata.normalize("NFD", n)) for n in names], "a string, b string")
+    assert all(r.a == r.b for r in df.select(fold_name("a").alias("a"), fold_name("b").alias("b")).collect())
+
+
 def test_words_split_on_non_letters_and_compose_accents(spark):
     text = "Ótimo!! produto, " + unicodedata.normalize("NFD", "ótimo") + " 10x 👍 entrega-rápida"
     df = spark.createDataFrame([(text,)], "t string")

@@ -1,6 +1,7 @@
 """Operators on small hand-built inputs, against brute force."""
 
 import datetime as dt
+import math
 import random
 
 import pandas as pd
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.asof import asof_join
 from marketlens.operators.graph import connected_components
+from marketlens.operators.nearest import nearest_sites
 from marketlens.operators.ranking import rank_by_value
 
 
@@ -159,3 +161,37 @@ def test_asof_join_matches_brute_force_across_days(spark):
         cands = [r for r in right if r[0] == k and r[1] <= ts]
         expected[lid] = max(cands, key=lambda r: (r[1], r[2]))[3] if cands else None
     assert got == expected
+
+
+def _km(a, b):
+    (lat1, lng1), (lat2, lng2) = [tuple(map(math.radians, p)) for p in (a, b)]
+    h = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lng2 - lng1) / 2) ** 2
+    return 2 * 6371 * math.asin(min(1, math.sqrt(h)))
+
+
+@pytest.mark.parametrize("count", [0, 2, 300])
+def test_nearest_sites_match_all_distances(spark, count):
+    rng = random.Random(count)
+    # a dense town, the whole globe, the 180th meridian and the poles
+    def anywhere(i):
+        return [(-23.5 + rng.gauss(0, 0.05), -46.6 + rng.gauss(0, 0.05)), (rng.uniform(-90, 90), rng.uniform(-180, 180)),
+                (rng.uniform(-20, 20), rng.choice([-1, 1]) * rng.uniform(179.9, 180)), (rng.choice([-90, 90]), 0.0)][i % 4]
+    sites = {f"s{i:03d}": anywhere(i) for i in range(count)}
+    places = {f"p{i:03d}": anywhere(i) for i in range(120)}
+    schema = "string, lat double, lng double"
+    found = nearest_sites(
+        spark.createDataFrame([(p, float(a), float(b)) for p, (a, b) in places.items()] + [("lost", None, None)], f"place {schema}"),
+        spark.createDataFrame([(s, float(a), float(b)) for s, (a, b) in sites.items()] + [("lost", None, None)], f"site {schema}"), 5)
+    got = {}
+    for r in found.orderBy("place", "rank").collect():
+        got.setdefault(r.place, []).append((r.rank, r.distance_km))
+    for place, at in places.items():
+        nearest = sorted(_km(at, s) for s in sites.values())[:5]
+        assert [rank for rank, _ in got.get(place, [])] == list(range(1, len(nearest) + 1))
+        assert [km for _, km in got.get(place, [])] == pytest.approx(nearest, abs=1e-3)
+
+
+def test_nearest_sites_at_one_spot_rank_by_name(spark):
+    sites = spark.createDataFrame([(f"s{i}", 1.0, 1.0) for i in range(9, 0, -1)], "site string, lat double, lng double")
+    place = spark.createDataFrame([("p", 1.0, 1.1)], "place string, lat double, lng double")
+    assert [r.site for r in nearest_sites(place, sites, 5).orderBy("rank").collect()] == ["s1", "s2", "s3", "s4", "s5"]
