@@ -45,11 +45,17 @@ def id_type(df: DataFrame, column: str = "doc_id") -> str:
     return df.schema[column].dataType.simpleString()
 
 
+def _parts(batch: pa.RecordBatch, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of equally many rows, of about ``limit`` bytes, to be turned into Python values."""
+    rows = max(1, batch.num_rows * limit // max(limit, batch.nbytes))
+    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def map_columns(df: DataFrame, schema: str,
                 run: Callable[[Iterator[list[list]]], Iterator[Sequence]]) -> DataFrame:
     """``mapInArrow`` on plain Python columns.
 
-    ``run`` gets an iterator of batches, each a list with the values of every
+    ``run`` gets an iterator of parts of batches, each a list with the values of every
     column of ``df`` (NULL is None), and yields the columns of ``schema``
     (``"name type, name type"``) for as many rows as it likes.
     """
@@ -57,13 +63,13 @@ def map_columns(df: DataFrame, schema: str,
     names, types = [n for n, _ in fields], [ARROW_TYPES[t] for _, t in fields]
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in run([c.to_pylist() for c in batch.columns] for batch in source):
+        for columns in run([c.to_pylist() for c in part.columns] for batch in source for part in _parts(batch)):
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     return df.mapInArrow(batches, schema)
 
 
-def text_blocks(columns: Sequence[list], text: int, limit: int = 1 << 20) -> Iterator[list[list]]:
+def text_blocks(columns: Sequence[list], text: int, limit: int = 500_000) -> Iterator[list[list]]:
     """Cut a batch into runs of rows with about ``limit`` characters of text, so
     that arrays over a run's bytes stay small.  A longer text is a run of its own."""
     begin = size = 0
