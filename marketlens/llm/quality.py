@@ -17,7 +17,8 @@ from itertools import combinations
 from operator import eq
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.rows import id_type, map_columns, pick
@@ -183,3 +184,12 @@ def score_documents(docs: DataFrame, model: AdditiveModel, doc_id: str = "doc_id
 
     source = pick(docs, doc_id=doc_id, text=text)
     return map_columns(source, f"doc_id {id_type(source)}, score double", run)
+
+
+def score_column(model: AdditiveModel, text: Column) -> Column:
+    """The score of :func:`score_documents` as a column, to filter rows where they are."""
+    def run(texts: pa.Array) -> pa.Array:
+        found = np.array([features(t.as_py()) for t in texts], float).reshape(-1, len(FEATURES))
+        return pa.array(model.score(found))
+
+    return F.arrow_udf(run, "double")(text)
