@@ -289,3 +289,8 @@ def test_toxic_spans_are_found_in_unseen_texts(spark, nothing):
         assert [text[a:b] for a, b in zip(found[k]["starts"], found[k]["ends"])] == ["grobnik"] * toxic
     assert found[900]["score"] == 0
     assert toxicity.tag_documents(nothing, model).count() == 0
+
+
+def test_shingle_counts_cover_all_documents(spark):
+    docs = spark.range(200_000).selectExpr("id doc_id", "string(id) text")
+    assert shingle_join.count_table(docs, 3).sum() == 200_000
