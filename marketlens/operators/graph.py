@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from marketlens.session import materialize
 
@@ -17,6 +18,22 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
+def _named_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """:func:`connected_components` of nodes named by strings."""
+    edges = materialize(edges.where(F.col("u") != F.col("v")).select("u", "v").distinct(), "named-edges")
+    names = materialize(edges.select(F.col("u").alias("node")).union(edges.select("v")).distinct().sort("node")
+                        .select("node", F.monotonically_increasing_id().alias("number")), "node-numbers")
+    u, v = (names.select(F.col("node").alias(c), F.col("number").alias(f"n{c}")) for c in "uv")
+    numbered = edges.join(u, "u").join(v, "v").select(F.col("nu").alias("u"), F.col("nv").alias("v"))
+    found = materialize(connected_components(names.select(F.col("number").alias("node")), numbered), "numbered-components")
+    roots = (found.where("node = component").select(F.col("node").alias("number")).join(names, "number")
+             .select(F.col("number").alias("root"), F.col("node").alias("component")))
+    labels = (found.select(F.col("node").alias("number"), F.col("component").alias("root"))
+              .join(names, "number").join(roots, "root").select("node", "component"))
+    return (nodes.select("node").distinct().join(labels, "node", "left")
+            .withColumn("component", F.coalesce("component", "node")))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
@@ -26,7 +43,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     neighbours are re-pointed one row at a time, never paired with each
     other), and O(log^2 n) rounds reach stars rooted at each component's
     minimum.  Returns ``node, component``.
+
+    Nodes named by strings are numbered in their order first, so the rounds move
+    numbers only.
     """
+    if edges.schema["u"].dataType == StringType():
+        return _named_components(nodes, edges)
     e = materialize(edges.where(F.col("u") != F.col("v")).select("u", "v").distinct(), "components")
     while True:
         # large star: every neighbour larger than u points to min(N(u) + u)

@@ -8,6 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens import session
+from marketlens.operators import graph
 from marketlens.operators.asof import asof_join
 from marketlens.operators.graph import connected_components
 from marketlens.operators.nearest import nearest_sites
@@ -47,6 +49,21 @@ def test_connected_components_on_a_path_a_star_and_singletons(spark):
     assert got["alone"] == "alone"
 
 
+@pytest.mark.parametrize("run", [
+    lambda rows: graph.connected_components(rows.selectExpr("item node"), rows.selectExpr("group u", "item v"))])
+def test_graph_rounds_move_numbers_instead_of_names(spark, monkeypatch, run):
+    stored = {}
+
+    def materialize(df, purpose):
+        stored[purpose] = {f.dataType.simpleString() for f in df.schema}
+        return session.materialize(df, purpose)
+
+    monkeypatch.setattr(graph, "materialize", materialize)
+    run(spark.createDataFrame([("g1", "a"), ("g1", "b"), ("g2", "b"), ("g3", "c")], "group string, item string")).collect()
+    rounds = [kinds for purpose, kinds in stored.items() if purpose in ("components", "pagerank-linked", "pagerank")]
+    assert rounds and all("string" not in kinds for kinds in rounds)
+
+
 def test_long_chain_is_one_component(spark):
     chain = spark.range(1, 700).selectExpr("id u", "id - 1 v")
     nodes = spark.range(702).selectExpr("id node")
