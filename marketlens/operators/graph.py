@@ -94,26 +94,29 @@ def incidence_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float =
     is below ``tol``, which the damping guarantees.  Returns ``item, score``.
     """
     inc = materialize(incidence.select("group", "item").distinct(), "pagerank-incidence")
-    sizes = inc.groupBy("group").agg(F.count(F.lit(1)).alias("k"))
+    # groups and items are numbered, so the iterations move numbers only
+    sizes = materialize(inc.groupBy("group").agg(F.count(F.lit(1)).alias("k"))
+                        .withColumn("g", F.monotonically_increasing_id()), "pagerank-groups")
     sized = inc.join(sizes, "group")
     deg = (sized.groupBy("item")
-           .agg(F.sum(F.col("k") - 1).alias("wdeg")))
+           .agg(F.sum(F.col("k") - 1).alias("wdeg"))
+           .withColumn("i", F.monotonically_increasing_id()))
     deg = materialize(deg, "pagerank-degree")
     n = deg.count()
     alone = deg.where(F.col("wdeg") == 0)
     n_dangling = alone.count()
-    inc = materialize(sized.where(F.col("k") > 1).select("group", "item"), "pagerank-linked")
-    x = deg.where(F.col("wdeg") > 0).select("item", "wdeg", F.lit(1.0 / max(1, n)).alias("x"), F.lit(0.0).alias("x_prev"))
+    inc = materialize(sized.where(F.col("k") > 1).join(deg, "item").select("g", "i"), "pagerank-linked")
+    x = deg.where(F.col("wdeg") > 0).select("i", "wdeg", F.lit(1.0 / max(1, n)).alias("x"), F.lit(0.0).alias("x_prev"))
     mass = n_dangling / max(1, n)
     while n > n_dangling:
         for _ in range(steps_per_stage):
             c = F.when(F.col("wdeg") > 0, F.col("x") / F.col("wdeg")).otherwise(F.lit(0.0))
-            rows = inc.join(x.select("item", "wdeg", "x"), "item").withColumn("c", c)
-            rows = rows.withColumn("recv", F.sum("c").over(Window.partitionBy("group")) - F.col("c"))
-            x = (rows.groupBy("item")
+            rows = inc.join(x.select("i", "wdeg", "x"), "i").withColumn("c", c)
+            rows = rows.withColumn("recv", F.sum("c").over(Window.partitionBy("g")) - F.col("c"))
+            x = (rows.groupBy("i")
                  .agg(F.first("wdeg").alias("wdeg"), F.first("x").alias("x_prev"),
                       F.sum("recv").alias("recv"))
-                 .select("item", "wdeg", "x_prev",
+                 .select("i", "wdeg", "x_prev",
                          (F.lit((1 - damping) / n) + F.lit(damping) *
                           (F.col("recv") + F.lit(mass / n))).alias("x")))
             mass = n_dangling * ((1 - damping) / n + damping * mass / n)
@@ -123,7 +126,7 @@ def incidence_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float =
             break
     # an item without links has what the jumps give it
     rest = alone.select("item", F.lit(1.0 / max(1, n) if n == n_dangling else mass / max(1, n_dangling)).alias("score"))
-    return x.select("item", F.col("x").alias("score")).unionByName(rest)
+    return x.join(deg.select("i", "item"), "i").select("item", F.col("x").alias("score")).unionByName(rest)
 
 
 def cooccurrence_degree(incidence: DataFrame) -> DataFrame:

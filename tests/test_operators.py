@@ -50,7 +50,8 @@ def test_connected_components_on_a_path_a_star_and_singletons(spark):
 
 
 @pytest.mark.parametrize("run", [
-    lambda rows: graph.connected_components(rows.selectExpr("item node"), rows.selectExpr("group u", "item v"))])
+    lambda rows: graph.connected_components(rows.selectExpr("item node"), rows.selectExpr("group u", "item v")),
+    graph.incidence_pagerank])
 def test_graph_rounds_move_numbers_instead_of_names(spark, monkeypatch, run):
     stored = {}
 
