@@ -12,8 +12,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from marketlens.llm import (
-    bpe, decontaminate, fingerprints, html_text, quality, sharding, shingle_join, signature_forest, suffix_dedup,
-    token_files, toxicity,
+    bpe, decontaminate, fingerprints, html_text, quality, set_links, sharding, shingle_join, signature_forest,
+    suffix_dedup, token_files, toxicity,
 )
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -294,3 +294,15 @@ def test_toxic_spans_are_found_in_unseen_texts(spark, nothing):
 def test_shingle_counts_cover_all_documents(spark):
     docs = spark.range(200_000).selectExpr("id doc_id", "string(id) text")
     assert shingle_join.count_table(docs, 3).sum() == 200_000
+
+
+def test_candidates_are_ruled_out_only_by_true_differences(spark):
+    sets = set_links.shingle_sets([story(9, 200), edited(story(9, 200), 1, 2), story(9, 200) + " " + story(8, 90), story(7, 700)], 3)
+    bits = [set_links.set_parity(s) for s in sets]
+    assert len({len(b) for b in bits}) > 1
+    for a, b in itertools.product(range(len(sets)), repeat=2):
+        assert set_links.least_difference(bits[a], bits[b]) <= len(np.setxor1d(sets[a], sets[b]))
+    parities = spark.createDataFrame([(k, len(s), b) for k, (s, b) in enumerate(zip(sets, bits))],
+                                     "doc_id bigint, size bigint, parity binary")
+    pairs = spark.createDataFrame([(a, b, 3) for b in range(4) for a in range(b)], "u bigint, v bigint, likeness bigint")
+    assert [r[:2] for r in set_links.plausible(pairs, parities, 0.9).collect()] == [(0, 1)]
