@@ -5,10 +5,12 @@ empty tables and columns whose names clash with the operators' own."""
 import hashlib
 import itertools
 import os
+import pickle
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlens.llm import (
@@ -91,6 +93,16 @@ def test_repeated_strings_match_brute_force(docs, nothing):
     assert suffix_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_tables_of_repeated_keys_are_sent_in_small_pieces(docs):
+    packed = suffix_dedup.repeated_keys(docs.select("doc_id", F.lit(0).alias("mark"), "text"))
+    sent = pickle.dumps(packed)
+    bits = pickle.loads(sent).values
+    assert len(sent) < len(bits) // 50 and len(bits) == 1 << (suffix_dedup.BITS - 3)
+    segments = suffix_dedup.Segments([TEXTS[5]])  # two documents have this text
+    slots = segments.slots()
+    assert ((bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1).all()
+
+
 def test_suffixes_are_sorted_with_their_common_prefixes():
     data = np.frombuffer(b"abracadabra" * 7 + b"aaaaaaaaaa", np.uint8)
     text = data.tobytes()
