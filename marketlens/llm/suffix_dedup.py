@@ -8,7 +8,8 @@ together:
 1. Each string of ``LENGTH`` bytes is filed under the smallest hash among its inner
    substrings of ``GRAM`` bytes.  Equal strings have equal keys, and neighbours
    mostly share one, so a text falls into short *segments*, one per key.
-2. A bit table over all documents shows which keys can't occur twice; their segments stay where they are.
+2. The documents' keys are compared in short form, and a bit table marks those that occur
+   twice.  Segments with other keys stay where they are.
 3. Of the other segments, first only the hashes are compared.  Most keys have the same
    segment wherever they occur, which then belongs to the first document with it.
 4. Where a key has different segments, each distinct one is sent once, by key.  A task
@@ -22,6 +23,7 @@ together:
 from __future__ import annotations
 
 import hashlib
+import itertools
 import zlib
 from collections.abc import Iterator, Sequence
 
@@ -31,13 +33,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.llm.hashing import TextBlock, sliding_min
+from marketlens.llm.hashing import TextBlock, mix, sliding_min
 from marketlens.llm.rows import ARROW_TYPES, PackedPieces, id_type, map_columns, text_blocks, text_partitions
 from marketlens.session import materialize
 
 LENGTH, GRAM = 50, 20
-BITS = 29  # log2 of the bit table's size; a larger corpus moves less text with more
+BITS = 29  # log2 of the bit table's size
 PIECES = 512
+KEY_BITS = 41  # bits by which keys are compared to fill the table; 32 within a piece
+KEYS_HELD = 2_000_000
+NAMES_KEPT = 1 << 20
 MIXED_BITS = 27  # the same for the table of keys with different segments
 SHARD_BYTES = 4 << 20
 
@@ -53,10 +58,9 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     head = np.zeros(n, np.uint64)
     for k in range(8):
         head = (head << np.uint64(8)) | padded[k:n + k]
-    order = np.argsort(head, kind="stable")
+    order = np.argsort(head)
     new = np.concatenate([[True], np.diff(head[order]) != 0]) if n else np.zeros(0, bool)
-    rank = np.empty(n + 1, np.int64)
-    rank[n] = -1
+    rank = np.zeros(n + 1, np.int64)
     open_ = np.arange(n)
     depth = 8
     members = order
@@ -68,11 +72,13 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         open_, members = open_[tied], members[tied]
         if not len(open_):
             return order
-        group, after = rank[members], rank[np.minimum(members + depth, n)]
-        turn = np.lexsort((after, group))
-        members, group, after = members[turn], group[turn], after[turn]
+        # of two suffixes that end within this depth, the shorter one comes first
+        after = np.where(members + depth < n, rank[np.minimum(members + depth, n)] + depth, n - 1 - members)
+        both = rank[members] * (n + depth) + after
+        turn = np.argsort(both)
+        members, both = members[turn], both[turn]
         order[open_] = members
-        new = np.concatenate([[True], (np.diff(group) != 0) | (np.diff(after) != 0)])
+        new = np.concatenate([[True], np.diff(both) != 0])
         depth *= 2
 
 
@@ -80,8 +86,8 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Length of the prefix that each suffix in ``order`` shares with the one before.
 
     In text order a value is at least the previous one less 1.  It is exactly that
-    where both neighbours move on together, so only the other places are compared
-    byte by byte, and a running maximum fills in the rest.
+    where both neighbours move on together, so only the other places are compared,
+    8 bytes at a time and then byte by byte, and a running maximum fills in the rest.
     """
     n = len(data)
     if not n:
@@ -92,12 +98,21 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
                         | (data[np.maximum(np.arange(n) - 1, 0)] != data[np.maximum(before - 1, 0)]))
     at = at[before[at] >= 0]
     shared = np.zeros(n, np.int64)
-    live, size = at, 0
+    eights = np.ascontiguousarray(np.ndarray(max(0, n - 7), np.uint64, np.ascontiguousarray(data), strides=1))
+    live, other = at, before[at]
+    size = 0
     while len(live):
-        inside = live[np.maximum(live, before[live]) + size < n]
-        live = inside[data[inside + size] == data[before[inside] + size]]
-        size += 1
+        same = np.flatnonzero(np.maximum(live, other) + size < len(eights))
+        same = same[eights[live[same] + size] == eights[other[same] + size]]
+        live, other = live[same], other[same]
+        size += 8
         shared[live] = size
+    live, other = at + shared[at], before[at] + shared[at]
+    while len(at):
+        same = np.flatnonzero(np.maximum(live, other) < n)
+        same = same[data[live[same]] == data[other[same]]]
+        at, live, other = at[same], live[same] + 1, other[same] + 1
+        shared[at] += 1
     reach = np.maximum.accumulate(np.where(shared > 0, shared, 0) + np.arange(n)) - np.arange(n)
     reach[before < 0] = 0
     return reach[order]
@@ -169,7 +184,8 @@ class Segments:
         key = least[at]
         begin = np.flatnonzero(np.concatenate([[True], (np.diff(text) != 0) | (key[1:] != key[:-1])])) if len(at) else at
         self.strings = np.diff(begin, append=len(at))
-        self.key, self.text, self.start = key[begin], text[begin], at[begin]
+        # the smallest hashes are all small numbers; mixed, they fill the bit tables evenly
+        self.key, self.text, self.start = mix(key[begin]), text[begin], at[begin]
 
     def slots(self) -> np.ndarray:
         """Each key's place in the bit table."""
@@ -197,31 +213,51 @@ class Segments:
 
 
 def repeated_keys(docs: DataFrame) -> PackedPieces:
-    """A bit for every slot of keys that two documents of ``docs`` may share."""
-    low = BITS - PIECES.bit_length() + 1
+    """A bit for every slot of keys that two documents of ``docs`` share.
 
-    def slots(batches: Iterator[list[list]]) -> Iterator[Sequence]:
+    Keys are compared by ``KEY_BITS`` bits before they are marked, so the marks grow
+    with what is repeated and a large corpus doesn't fill the table.
+    """
+    low, rest = BITS - PIECES.bit_length() + 1, KEY_BITS - PIECES.bit_length() + 1
+
+    def packed(found: list[np.ndarray]) -> Sequence:
+        keys = np.sort(np.concatenate(found))
+        keys = keys[np.concatenate([[True, True], keys[2:] != keys[:-2]])[:len(keys)]]  # twice says enough
+        parts = np.split((keys & ((1 << rest) - 1)).astype(np.uint32), np.searchsorted(keys, np.arange(1, PIECES) << rest))
+        filled = [k for k, p in enumerate(parts) if len(p)]
+        # bytes of the same weight are alike, so they are stored together
+        return [filled, [zlib.compress(np.diff(parts[k], prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+                         for k in filled]]
+
+    def send(batches: Iterator[list[list]]) -> Iterator[Sequence]:
+        held, size = [], 0
         for batch in batches:
             for _, _, texts in text_blocks(batch, text=2):
                 s = Segments(texts)
-                pairs = np.unique(s.slots() << 32 | s.text) >> 32
-                cuts = np.searchsorted(pairs, np.arange(1, PIECES) << low)
-                parts = np.split((pairs & ((1 << low) - 1)).astype(np.uint32), cuts)
-                yield [range(PIECES), [zlib.compress(np.diff(p, prepend=np.uint32(0)).tobytes(), 1) for p in parts]]
-
-    def add(batches: Iterator[list[list]]) -> Iterator[Sequence]:
-        once: dict[int, np.ndarray] = {}
-        for pieces, packed in batches:
-            for piece, body in zip(pieces, packed):
-                seen = once.setdefault(piece, np.zeros(1 << low, np.uint8))
-                at = np.cumsum(np.frombuffer(zlib.decompress(body), np.uint32), dtype=np.uint32)
-                again = at[1:][at[1:] == at[:-1]]
-                seen[at] = np.minimum(seen[at] + 1, 2)
-                seen[again] = 2
-        yield [list(once), [zlib.compress(np.packbits(s == 2, bitorder="little").tobytes(), 1) for s in once.values()]]
+                key = (s.key >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+                turn = np.lexsort((s.text, key))
+                key, text = key[turn], s.text[turn]
+                held.append(key[(np.diff(key, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0)])
+                size += len(held[-1])
+                if size >= KEYS_HELD:
+                    yield packed(held)
+                    held, size = [], 0
+        if size:
+            yield packed(held)
+
+    def mark(batches: Iterator[list[list]]) -> Iterator[Sequence]:
+        rows = (row for batch in batches for row in zip(*batch))
+        for piece, lists in itertools.groupby(rows, lambda row: row[0]):
+            keys = np.sort(np.concatenate([
+                np.cumsum(np.frombuffer(zlib.decompress(body), np.uint8).reshape(4, -1).T.copy().view(np.uint32), dtype=np.uint32)
+                for _, body in lists]))
+            seen = np.zeros(1 << low, bool)
+            seen[keys[1:][keys[1:] == keys[:-1]] >> np.uint32(rest - low)] = True
+            yield [[piece], [zlib.compress(np.packbits(seen, bitorder="little").tobytes(), 1)]]
 
     schema = "piece int, body binary"
-    parts = map_columns(map_columns(docs, schema, slots).repartition(PIECES, "piece"), schema, add).collect()
+    sent = map_columns(docs, schema, send).repartition(min(PIECES, text_partitions(docs)), "piece")
+    parts = map_columns(sent.sortWithinPartitions("piece"), schema, mark).collect()
     return PackedPieces({r["piece"]: bytes(r["body"]) for r in parts}, PIECES, 1 << (low - 3))
 
 
@@ -244,7 +280,8 @@ def marked_keys(keys: DataFrame) -> PackedPieces:
         yield [list(found), [zlib.compress(np.packbits(s, bitorder="little").tobytes(), 1) for s in found.values()]]
 
     schema = "piece int, body binary"
-    parts = map_columns(map_columns(keys, schema, slots).repartition(PIECES, "piece"), schema, add).collect()
+    sent = map_columns(keys, schema, slots).repartition(min(PIECES, text_partitions(keys)), "piece")
+    parts = map_columns(sent, schema, add).collect()
     return PackedPieces({r["piece"]: bytes(r["body"]) for r in parts}, PIECES, 1 << (low - 3))
 
 
@@ -291,14 +328,16 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             yield [s.names(), ids, marks, s.start - s.block.starts[s.text], s.strings + LENGTH - 1]
 
     def send(batches: Iterator[list[list]]) -> Iterator[Sequence]:
-        sent = np.zeros(0, np.int64)
+        # the last name sent for each value of its low bits; at first none that belongs there
+        sent = np.arange(NAMES_KEPT) ^ 1
         for s, ids, _ in segments(batches):
             slot = (s.key >> np.uint64(64 - MIXED_BITS)).astype(np.int64)
             kept = np.flatnonzero((mixed.value.values[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1)
             s.take(kept)
             names, first, last = distinct(s, ids[kept])
-            again = np.isin(names, sent)  # a task sends the bytes of a segment once
-            sent = np.concatenate([sent, names[~again]])
+            place = names & (NAMES_KEPT - 1)
+            again = sent[place] == names  # a task sends the bytes again only for names it forgot
+            sent[place] = names
             yield [s.key.view(np.int64), names, first, last, s.bodies(again)]
 
     def claim(batches: Iterator[list[list]]) -> Iterator[Sequence]:
@@ -319,14 +358,16 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         sizes = np.diff(begin, append=len(keys))
         kept = np.repeat(np.minimum.reduceat(first, begin) < np.maximum.reduceat(last, begin), sizes)
         keys, names, first, last, turn = (a[kept] for a in (keys, names, first, last, turn))
-        out = [[], [], [], []]
-        for name, end, owner in zip(names, last, settle(keys, [columns[4][i] for i in turn], first)):
-            runs = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
-            for a, b in zip(runs, [*runs[1:], len(owner)]):
-                if owner[a] < end:
-                    for column, value in zip(out, (name, a, b + LENGTH - 1, owner[a])):
-                        column.append(value)
-        yield out
+        if not len(keys):
+            return
+        found = settle(keys, [columns[4][i] for i in turn], first)
+        strings = np.array([len(f) for f in found])
+        starts, segment, owner = np.cumsum(strings) - strings, np.repeat(np.arange(len(found)), strings), np.concatenate(found)
+        begin = np.flatnonzero(np.concatenate([[True], (np.diff(owner) != 0) | (np.diff(segment) != 0)]))
+        end, segment, owner = np.append(begin[1:], len(owner)), segment[begin], owner[begin]
+        late = owner < last[segment]
+        begin, end, segment, owner = (a[late] for a in (begin, end, segment, owner))
+        yield [names[segment], begin - starts[segment], end - starts[segment] + LENGTH - 1, owner]
 
     keys = materialize(
         map_columns(known, "key bigint, name bigint, first bigint, further bigint", name).groupBy("key")

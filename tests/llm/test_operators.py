@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import pickle
+import random
 import zlib
 
 import numpy as np
@@ -103,6 +104,19 @@ def test_tables_of_repeated_keys_are_sent_in_small_pieces(docs):
     assert ((bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1).all()
 
 
+def test_keys_that_occur_once_are_not_marked_as_repeated(spark):
+    # made up for the test: no two of these texts share a string of 20 characters
+    rows = [(k, 0, random.Random(k).randbytes(50_000).hex()) for k in range(40)]
+    packed = suffix_dedup.repeated_keys(spark.createDataFrame(rows, "doc_id long, mark int, text string"))
+    assert not pickle.loads(pickle.dumps(packed)).values.any()
+
+
+def test_suffixes_of_a_text_that_ends_in_zero_bytes_are_sorted():
+    for text in (b"ab\0\0", b"\0" * 40, b"a\0" * 30 + b"\0"):
+        order = suffix_dedup.suffix_array(np.frombuffer(text, np.uint8))
+        assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+
+
 def test_suffixes_are_sorted_with_their_common_prefixes():
     data = np.frombuffer(b"abracadabra" * 7 + b"aaaaaaaaaa", np.uint8)
     text = data.tobytes()
