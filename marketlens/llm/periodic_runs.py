@@ -32,7 +32,7 @@ from marketlens.llm.hashing import BASE, SPACE, TextBlock, mix
 from marketlens.llm.rows import id_type, map_columns, pick, text_blocks
 
 LEAST_WORDS = 12
-SHORTEST = 4  # words in the shortest blocks, which find all periods below 15
+SHORTEST = 5  # words in the shortest blocks, which find all periods below 19
 SPACING = 2  # the shortest blocks begin at every second word
 
 
@@ -114,11 +114,12 @@ def _blocks(words: WordSequence) -> tuple[np.ndarray, np.ndarray]:
     A block is a row ``place, length, begin, end``: its occurrences are ``array[begin:end]``.
     """
     grams = words.hashes(np.arange(max(0, words.size - SHORTEST + 1)), SHORTEST)
-    order = np.argsort(grams, kind="stable")
+    order = np.argsort(grams)
     new = np.diff(grams[order], prepend=~grams[order[:1]]) != 0
     begin = np.flatnonzero(new)
     again = np.repeat(np.diff(begin, append=len(order)) > 1, np.diff(begin, append=len(order)))
     order, new = order[again], new[again]
+    order = np.sort(np.cumsum(new) * words.size + order) % words.size  # by place within each group
     # places that are left out differ from all others within their first words
     rank = np.arange(words.size + 1) + words.size
     members, slots, length, found = order.copy(), np.arange(len(order)), SHORTEST, []
@@ -129,13 +130,18 @@ def _blocks(words: WordSequence) -> tuple[np.ndarray, np.ndarray]:
         rank[members] = begin
         tied = np.repeat(sizes > 1, sizes)
         members, slots, begin, end = members[tied], slots[tied], begin[tied], (begin + np.repeat(sizes, sizes))[tied]
-        chosen = members % (SPACING if length == SHORTEST else length) == 0
+        if length == SHORTEST:  # the next occurrence is the neighbour; most are too far away for a short period
+            close = np.diff(members, append=0)
+            chosen = (members % SPACING == 0) & (close > 0) & (close <= 4 * SHORTEST - 2) & (np.diff(begin, append=-1) == 0)
+        else:
+            chosen = members % length == 0
         found.append(np.stack([members, np.full(len(members), length), begin, end])[:, chosen])
         after = rank[np.minimum(members + length, words.size)]
-        turn = np.lexsort((after, begin))
-        members, begin, after = members[turn], begin[turn], after[turn]
+        both = begin * (2 * words.size + 1) + after
+        turn = np.argsort(both)
+        members, both = members[turn], both[turn]
         order[slots] = members
-        new = (np.diff(begin, prepend=-1) != 0) | (np.diff(after, prepend=-1) != 0)
+        new = np.diff(both, prepend=-1) != 0
         length *= 2
     return order, np.concatenate(found, axis=1) if found else np.zeros((4, 0), np.int64)
 
