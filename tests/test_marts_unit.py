@@ -177,3 +177,12 @@ def test_empty_inputs_give_empty_outputs_with_schemas(spark):
     assert marts.state_top_payment_type_of(cust, o, pay).count() == 0
     rev = spark.createDataFrame([], "order_id string, review_score int")
     assert marts.category_review_counts_of(li, prod, rev).columns == ["product_category_name", "score"]
+
+
+def test_sales_rows_do_not_move_after_they_are_multiplied(spark):
+    tables = [spark.createDataFrame([], schema) for schema in (
+        "order_id string, customer_id string, order_purchase_timestamp timestamp_ntz",
+        "order_id string, product_id string, seller_id string", "product_id string, product_category_name string",
+        "order_id string, payment_value double", "customer_id string, customer_city string, customer_state string")]
+    joins = [line for line in marts.sales_table(*tables)._jdf.queryExecution().analyzed().toString().splitlines() if "Join" in line]
+    assert len(joins) == 4 and all("order_id" in line for line in joins[:2])
