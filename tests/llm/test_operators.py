@@ -2,6 +2,7 @@
 made up for the test: nulls, empty and very long texts, ties, repeated rows,
 empty tables and columns whose names clash with the operators' own."""
 
+import gc
 import hashlib
 import itertools
 import os
@@ -18,6 +19,7 @@ from marketlens.llm import (
     bpe, decontaminate, fingerprints, html_text, quality, set_links, sharding, shingle_join, signature_forest,
     suffix_dedup, token_files, toxicity,
 )
+from marketlens.llm.rows import map_columns
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no vocabularies")
@@ -332,3 +334,15 @@ def test_candidates_are_ruled_out_only_by_true_differences(spark):
                                      "doc_id bigint, size bigint, parity binary")
     pairs = spark.createDataFrame([(a, b, 3) for b in range(4) for a in range(b)], "u bigint, v bigint, likeness bigint")
     assert [r[:2] for r in set_links.plausible(pairs, parities, 0.9).collect()] == [(0, 1)]
+
+
+@needs_tokenizers
+def test_workers_drop_the_encoder_after_its_job(spark, docs):
+    def encoders(batches):
+        for batch in batches:
+            gc.collect()
+            held = sum(type(o).__name__ == "WordPairEncoder" for o in gc.get_objects())
+            yield [[held] * len(batch[0])]
+
+    assert bpe.encode_documents(docs, os.path.join(FOLDER, "word_bpe_49k.json")).count() == len(TEXTS)
+    assert map_columns(spark.range(0, 800, 1, 8), "held int", encoders).agg(F.max("held")).first()[0] == 0
