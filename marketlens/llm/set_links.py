@@ -113,6 +113,38 @@ def linked(size: str, other: str, apart: str, ratio: float) -> str:
     return f"{size} + {other} >= {ratio!r} * ({apart}) - 1e-6"
 
 
+def _hubs(placed: DataFrame) -> DataFrame:
+    """For each ``pivot`` that has documents of other groups the ``hub`` to search them by, and their difference ``moved``.
+
+    Crowds overlap, and a document would be searched once in each.  So a pivot hands its
+    documents to that of the largest crowd which it is in itself, unless they are much
+    closer to it than to that one.
+    """
+    crowds = (placed.groupBy("pivot", "centre", "pivot_size")
+              .agg(F.count(F.lit(1)).alias("members"), F.avg("n").alias("mean"), F.max(F.col("own") != F.col("centre")).alias("open"))
+              .where("open").drop("open"))
+    larger = crowds.select(F.col("pivot").alias("hub"), F.col("members").alias("company"))
+    within = (placed.select(F.col("pivot").alias("hub"), F.col("doc_id").alias("pivot"), "linked", F.col("n").alias("far"))
+              .join(crowds.select("pivot", "members", "mean"), "pivot").join(larger, "hub")
+              .where("(company > members OR company = members AND hub > pivot) AND (linked OR far <= 1.25 * mean)"))
+    chosen = (within.join(within.select(F.col("pivot").alias("hub")).distinct(), "hub", "left_anti")
+              .groupBy("pivot").agg(F.max_by("hub", F.struct("company", "hub")).alias("hub")))
+    moved = chosen.join(placed.select(F.col("pivot").alias("hub"), F.col("doc_id").alias("pivot"), F.col("apart").alias("moved")),
+                        ["hub", "pivot"])
+    hubs = crowds.select("pivot").join(moved, "pivot", "left").withColumn("hub", F.coalesce("hub", "pivot"))
+    return hubs.join(crowds.select(F.col("pivot").alias("hub"), "pivot_size", "centre"), "hub")
+
+
+def _moved(placed: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The rows of ``placed`` whose pivot is among the ``hubs``, once per hub and with the difference from it."""
+    apart, moved = F.col("apart"), F.col("moved")
+    differ = F.concat(F.array_except(apart, moved), F.array_except(moved, apart))
+    return (placed.select("pivot", "doc_id", "size", "own", "apart").join(hubs, "pivot").dropDuplicates(["hub", "doc_id"])
+            .select(F.col("hub").alias("pivot"), "doc_id", "size", "pivot_size", "own", "centre",
+                    F.when(moved.isNull(), apart).otherwise(differ).alias("apart"))
+            .withColumn("n", F.size("apart")))
+
+
 def pivot_links(listed: DataFrame, sets: DataFrame, links: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """``links`` and those among documents that share a token with many others.
 
@@ -137,12 +169,16 @@ def pivot_links(listed: DataFrame, sets: DataFrame, links: DataFrame, similarity
     star = apart.where("linked AND doc_id <> pivot").select(F.col("doc_id").alias("u"), F.col("pivot").alias("v"))
     links = scratch.store(links.unionByName(star), "pivot-links")
     groups = scratch.store(grouped(links), "pivot-groups")
-    placed = (apart.drop("linked").join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("own")), "doc_id", "left")
+    placed = (apart.join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("own")), "doc_id", "left")
               .join(groups.select(F.col("node").alias("pivot"), F.col("component").alias("centre")), "pivot", "left")
-              .withColumn("own", F.coalesce("own", "doc_id"))
-              .withColumn("settled", F.col("own") == F.coalesce("centre", "pivot")).drop("centre"))
-    placed = scratch.store(placed.join(placed.where("NOT settled").select("pivot").distinct(), "pivot", "left_semi"),
+              .withColumn("own", F.coalesce("own", "doc_id")).withColumn("centre", F.coalesce("centre", "pivot")))
+    hubs = scratch.store(_hubs(placed), "pivot-hubs")
+    placed = scratch.store(_moved(placed, hubs).withColumn("linked", F.expr(linked("size", "pivot_size", "n", ratio))),
                            "unsettled-differences")
+    late = placed.where("linked AND own <> centre").select(F.col("doc_id").alias("u"), F.col("pivot").alias("v"))
+    links = links.unionByName(late)
+    placed = placed.withColumn("settled", F.expr("linked OR own = centre")).drop("linked", "centre")
+    placed = placed.join(placed.where("NOT settled").select("pivot").distinct(), "pivot", "left_semi")
     # two documents, one of them not linked to the pivot, must share more than half of the smaller claim below
     parts = placed.withColumn("part", F.explode("apart")).drop("apart")
     often = parts.groupBy("pivot", "part").agg(F.count(F.lit(1)).alias("often")).where("often > 1")

@@ -19,7 +19,7 @@ from marketlens.llm import (
     bpe, decontaminate, fingerprints, html_text, quality, set_links, sharding, shingle_join, signature_forest,
     suffix_dedup, token_files, toxicity,
 )
-from marketlens.llm.rows import map_columns
+from marketlens.llm.rows import Scratch, map_columns
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no vocabularies")
@@ -346,3 +346,23 @@ def test_workers_drop_the_encoder_after_its_job(spark, docs):
 
     assert bpe.encode_documents(docs, os.path.join(FOLDER, "word_bpe_49k.json")).count() == len(TEXTS)
     assert map_columns(spark.range(0, 800, 1, 8), "held int", encoders).agg(F.max("held")).first()[0] == 0
+
+
+def test_documents_of_overlapping_crowds_are_searched_once(spark):
+    class Kept(Scratch):
+        tables = {}
+
+        def store(self, df, purpose):
+            self.tables[purpose] = super().store(df, purpose)
+            return self.tables[purpose]
+
+    own = {k: list(range(1000 * k, 1000 * k + 30)) for k in range(1, 61)}
+    own[9] = own[8][1:]  # these two are near copies; the others only share a passage
+    sets = spark.createDataFrame([(k, [*range(100), *rest]) for k, rest in own.items()], "doc_id bigint, shingles array<bigint>")
+    crowds = [(0, k) for k in own] + [(t, k) for t in range(1, 5) for k in own if 10 * t - 10 < k <= 10 * t + 10]
+    listed = spark.createDataFrame([(t, k, len(own[k]) + 100, float(k)) for t, k in crowds],
+                                   "token bigint, doc_id bigint, size bigint, common double")
+    links = set_links.pivot_links(listed, sets, spark.createDataFrame([], "u bigint, v bigint"), 0.8, Kept())
+    assert {tuple(sorted(r)) for r in links.collect()} == {(8, 9)}
+    assert Kept.tables["pivot-differences"].count() == len(crowds)
+    assert Kept.tables["unsettled-differences"].count() == len(own)
